@@ -2,16 +2,21 @@
 
 A keyed table is a folder of versions.  Rows are spread over ``buckets`` by
 a hash of the key; each upsert writes one new version holding only the
-buckets the batch touches::
+buckets the batch touches, so a batch costs the size of the buckets it
+touches rather than of the whole table::
 
-    <target>/v=000003/__bucket=17/part-*.parquet
-    <target>/v=000003/_SUCCESS
+    <target>/v=000000003-1f2e3d/__bucket=17/part-*.parquet
+    <target>/v=000000003-1f2e3d/_SUCCESS
 
-The current table is, for every bucket, its files in the newest committed
-version (one with ``_SUCCESS``) that holds the bucket.  A failed write leaves
-no ``_SUCCESS`` and is ignored, and a batch written twice yields the same
-rows, so a micro-batch replayed after a failure changes nothing.  Old
-versions stay in place as history.
+Every write attempt has its own folder (the suffix), so an attempt never
+touches another's files.  The current table is, for every bucket, its files
+in the newest committed version (one with ``_SUCCESS``) that holds the
+bucket.  A failed attempt leaves no ``_SUCCESS`` and is ignored.
+
+Streaming jobs pass the micro-batch id as ``epoch``: the batch writes version
+``epoch + 1`` and a batch whose version is already committed is skipped, so a
+micro-batch replayed after a failure is applied once -- also when it adds
+increments to stored values.  Old versions stay in place as history.
 
 Upserts write absolute values (never increments): rows of the batch replace
 the rows with the same key; rows flagged as deletions remove their key.
@@ -20,6 +25,7 @@ the rows with the same key; rows flagged as deletions remove their key.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +33,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "__bucket"
 DEFAULT_BUCKETS = 16
-_VERSION = re.compile(r"/v=(\d+)/?$")
+_VERSION_DIR = r"/(v=(\d+)(?:-[0-9a-f]+)?)"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,23 +50,28 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def committed_versions(spark: SparkSession, target: str) -> list[int]:
     """Version numbers of the table that finished writing, oldest first."""
+    return sorted({version for version, _ in _committed_dirs(spark, target)})
+
+
+def _committed_dirs(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    """(version, folder name) of every committed write attempt."""
     out = []
     for marker in _glob(spark, f"{target}/v=*/_SUCCESS"):
-        m = re.search(r"/v=(\d+)/_SUCCESS$", marker)
+        m = re.search(_VERSION_DIR + r"/_SUCCESS$", marker)
         if m:
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.append((int(m.group(2)), m.group(1)))
+    return out
 
 
 def _current_paths(spark: SparkSession, target: str) -> dict[int, str]:
     """Bucket number -> folder of its newest committed version."""
-    committed = set(committed_versions(spark, target))
+    committed = {name for _, name in _committed_dirs(spark, target)}
     latest: dict[int, tuple[int, str]] = {}
     for path in _glob(spark, f"{target}/v=*/{BUCKET}=*"):
-        m = re.search(r"/v=(\d+)/" + BUCKET + r"=(\d+)$", path)
-        if not m or int(m.group(1)) not in committed:
+        m = re.search(_VERSION_DIR + "/" + BUCKET + r"=(\d+)$", path)
+        if not m or m.group(1) not in committed:
             continue
-        version, bucket = int(m.group(1)), int(m.group(2))
+        version, bucket = int(m.group(2)), int(m.group(3))
         if bucket not in latest or latest[bucket][0] < version:
             latest[bucket] = (version, path)
     return {b: p for b, (_, p) in latest.items()}
@@ -84,15 +95,25 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def epoch_applied(spark: SparkSession, target: str, epoch: int) -> bool:
+    """The micro-batch ``epoch`` is already committed to the table."""
+    return (epoch + 1) in committed_versions(spark, target)
+
+
 def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
-                  delete: Column | None = None, buckets: int = DEFAULT_BUCKETS) -> int:
+                  delete: Column | None = None, buckets: int = DEFAULT_BUCKETS,
+                  epoch: int | None = None) -> int | None:
     """Insert or replace ``batch`` rows by ``keys``; create the table when absent.
 
     ``batch`` must hold at most one row per key.  Rows where ``delete`` is
     true remove their key instead of being stored.  Columns new to the table
-    are added (older rows read them as null).  Returns the version written.
+    are added (older rows read them as null).  With ``epoch`` (a micro-batch
+    id) a batch already committed is skipped.  Returns the version written,
+    or None when skipped.
     """
     keys = list(keys)
+    if epoch is not None and epoch_applied(spark, target, epoch):
+        return None
     staged = batch.withColumn(BUCKET, key_bucket(keys, buckets))
     if delete is not None:
         staged = staged.withColumn("__delete", delete)
@@ -102,8 +123,11 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
     try:
         # The set of touched buckets is bounded by ``buckets``.
         touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
-        versions = committed_versions(spark, target)
-        version = (versions[-1] + 1) if versions else 1
+        if epoch is not None:
+            version = epoch + 1
+        else:
+            versions = committed_versions(spark, target)
+            version = (versions[-1] + 1) if versions else 1
         upserts = staged.where(~F.col("__delete")).drop("__delete")
         current = _current_paths(spark, target)
         old_paths = [current[b] for b in touched if b in current]
@@ -116,7 +140,8 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
             merged = upserts
         if not touched:
             merged = merged.limit(0)
-        merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{target}/v={version:06d}")
+        attempt = f"{target}/v={version:09d}-{uuid.uuid4().hex[:8]}"
+        merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(attempt)
         return version
     finally:
         staged.unpersist()

@@ -7,6 +7,8 @@ the same position, so :func:`log_records` keeps one row per position.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,6 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    import os
     local = path.removeprefix("file:")
     if os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -107,11 +107,12 @@ def signed_rating_stats(df: DataFrame, order: list[Column] | None = None) -> Dat
     0 keeps its row with a null mean; the latest time never moves back.
     """
     rating = F.col("rating")
-    weight = F.when(is_retraction(rating), F.lit(-1)).otherwise(F.lit(1))
+    retraction = is_retraction(rating)
+    weight = F.when(retraction, F.lit(-1)).otherwise(F.lit(1))
+    value = F.when(retraction, -rating_value(unsigned_text(rating))).otherwise(rating_value(rating))
     order_struct = F.struct(*(order or order_cols()))
     grouped = df.groupBy("course_id").agg(*_stat_aggs(
-        weight, rating_value(rating), unsigned_text(rating), F.col("course_title"),
-        order_struct, F.col("created")))
+        weight, value, unsigned_text(rating), F.col("course_title"), order_struct, F.col("created")))
     return _finish_stats(grouped)
 
 

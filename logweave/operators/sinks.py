@@ -19,7 +19,8 @@ micro-batch replayed after a failure is applied once -- also when it adds
 increments to stored values.  Old versions stay in place as history.
 
 Upserts write absolute values (never increments): rows of the batch replace
-the rows with the same key; rows flagged as deletions remove their key.
+the rows with the same key.  A deletion is stored as a tombstone row that
+readers skip, so every bucket a batch touches is rewritten in its version.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "__bucket"
+DELETED = "__deleted"
 DEFAULT_BUCKETS = 16
 _VERSION_DIR = r"/(v=(\d+)(?:-[0-9a-f]+)?)"
 
@@ -88,7 +90,8 @@ def read_keyed_table(spark: SparkSession, target: str, schema=None) -> DataFrame
         if schema is None:
             raise FileNotFoundError(f"no committed version under {target}")
         return spark.createDataFrame([], schema)
-    return spark.read.option("mergeSchema", "true").parquet(*sorted(paths.values()))
+    rows = spark.read.option("mergeSchema", "true").parquet(*sorted(paths.values()))
+    return rows.where(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -114,11 +117,8 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
     keys = list(keys)
     if epoch is not None and epoch_applied(spark, target, epoch):
         return None
-    staged = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-    if delete is not None:
-        staged = staged.withColumn("__delete", delete)
-    else:
-        staged = staged.withColumn("__delete", F.lit(False))
+    staged = batch.withColumn(BUCKET, key_bucket(keys, buckets)).withColumn(
+        DELETED, F.coalesce(delete, F.lit(False)) if delete is not None else F.lit(False))
     staged = staged.persist()
     try:
         # The set of touched buckets is bounded by ``buckets``.
@@ -128,16 +128,15 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
         else:
             versions = committed_versions(spark, target)
             version = (versions[-1] + 1) if versions else 1
-        upserts = staged.where(~F.col("__delete")).drop("__delete")
         current = _current_paths(spark, target)
         old_paths = [current[b] for b in touched if b in current]
         if old_paths:
             old = spark.read.option("mergeSchema", "true").parquet(*old_paths)
             old = old.withColumn(BUCKET, key_bucket(keys, buckets))
             kept = old.join(staged.select(*keys).distinct(), on=keys, how="left_anti")
-            merged = kept.unionByName(upserts, allowMissingColumns=True)
+            merged = kept.unionByName(staged, allowMissingColumns=True)
         else:
-            merged = upserts
+            merged = staged
         if not touched:
             merged = merged.limit(0)
         attempt = f"{target}/v={version:09d}-{uuid.uuid4().hex[:8]}"

@@ -20,13 +20,14 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     with ``reason`` null when the body is an object holding a results array."""
     latest = pages.groupBy("course_id", "page").agg(
         F.max_by(F.struct("fetched_at", "body"), F.col("fetched_at")).alias("__l"))
-    flat = latest.select("course_id", "page", "__l.fetched_at", "__l.body")
-    parsed = J.parse(F.col("body"))
+    flat = latest.select("course_id", "page", "__l.fetched_at", "__l.body") \
+                 .withColumn("__v", J.parse(F.col("body")))
+    parsed = F.col("__v")
     results_type = J.json_type(F.try_variant_get(parsed, "$.results", "variant"))
     reason = (F.when(parsed.isNull(), F.lit("unreadable_json"))
               .when(~J.is_object(F.col("body"), parsed), F.lit("not_an_object"))
               .when(F.coalesce(results_type, F.lit("")) != "ARRAY", F.lit("no_results_array")))
-    return flat.withColumn("__v", parsed).withColumn("reason", reason)
+    return flat.withColumn("reason", reason)
 
 
 def page_reviews(fetches: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ TRACKED_TERMS = ("programming", "java", "scala")
 
 def parse_posts(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed variant ``__v`` and a ``kind``: status, deletion or unreadable."""
-    parsed = J.parse(F.col(value))
+    parsed = F.col("__v")
     is_obj = J.is_object(F.col(value), parsed)
     kind = (F.when(~is_obj, F.lit("unreadable"))
             .when(J.get(parsed, "$.id", "bigint").isNotNull(), F.lit("status"))
             .when(J.present(parsed, "$.StatusId"), F.lit("deletion"))
             .otherwise(F.lit("other")))
-    return df.withColumn("__v", parsed).withColumn("kind", kind)
+    return df.withColumn("__v", J.parse(F.col(value))).withColumn("kind", kind)
 
 
 def status_fields(parsed: Column) -> list[Column]:

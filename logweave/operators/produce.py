@@ -33,12 +33,12 @@ def untag_avro_unions(json_text: Column) -> Column:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``__v`` and ``reason``: null for an object body with a records array."""
-    parsed = J.parse(F.col("body"))
+    parsed = F.col("__v")
     records_type = J.json_type(F.try_variant_get(parsed, "$.records", "variant"))
     reason = (F.when(parsed.isNull(), F.lit("unreadable_json"))
               .when(~J.is_object(F.col("body"), parsed), F.lit("not_an_object"))
               .when(F.coalesce(records_type, F.lit("")) != "ARRAY", F.lit("no_records_array")))
-    return requests.withColumn("__v", parsed).withColumn("reason", reason)
+    return requests.withColumn("__v", J.parse(F.col("body"))).withColumn("reason", reason)
 
 
 def record_rows(parsed: DataFrame) -> DataFrame:

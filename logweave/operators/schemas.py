@@ -112,10 +112,17 @@ def record_errors(schema: Mapping, parsed: Column, prefix: str = "") -> Column:
         *[F.when(failed, F.lit(path)) for path, failed in checks])))
 
 
-def payload_errors(text: Column, schema_id: Column, registry: Mapping[int, Mapping]) -> Column:
+def with_parsed(df: DataFrame, text: str = "payload", name: str = "__v") -> DataFrame:
+    """Parse the JSON text once into a variant column that checks then share."""
+    return df.withColumn(name, J.parse(F.col(text)))
+
+
+def payload_errors(text: Column, parsed: Column, schema_id: Column,
+                   registry: Mapping[int, Mapping]) -> Column:
     """['unreadable'] for a payload that is not a JSON object, ['unknown_schema']
-    when its schema id is not registered, else the failing field paths."""
-    parsed = J.parse(text)
+    when its schema id is not registered, else the failing field paths.
+
+    ``parsed`` is the payload already parsed (see :func:`with_parsed`)."""
     by_schema = F.lit(None).cast("array<string>")
     for sid, schema in registry.items():
         by_schema = F.when(schema_id == sid, record_errors(schema, parsed)).otherwise(by_schema)
@@ -125,9 +132,8 @@ def payload_errors(text: Column, schema_id: Column, registry: Mapping[int, Mappi
             .otherwise(by_schema))
 
 
-def is_valid(text: Column, schema: Mapping) -> Column:
-    """The payload is a JSON object valid under ``schema``."""
-    parsed = J.parse(text)
+def is_valid(text: Column, parsed: Column, schema: Mapping) -> Column:
+    """The payload (text and its parsed variant) is a JSON object valid under ``schema``."""
     return J.is_object(text, parsed) & (F.size(record_errors(schema, parsed)) == 0)
 
 
@@ -188,13 +194,12 @@ def read_field(parsed: Column, field: Mapping, fill_default: bool = True) -> Col
     return typed
 
 
-def read_as(text: Column, writer: Mapping, reader: Mapping) -> list[Column]:
-    """Columns of ``reader`` for payloads written (and valid) under ``writer``.
+def read_as(parsed: Column, writer: Mapping, reader: Mapping) -> list[Column]:
+    """Columns of ``reader`` for parsed payloads written (and valid) under ``writer``.
 
     Fields the writer has are read from the payload; reader fields the writer
     lacks take the reader's default; writer fields the reader lacks are dropped.
     """
-    parsed = J.parse(text)
     writer_names = {f["name"] for f in writer["fields"]}
     cols = []
     for field in reader["fields"]:

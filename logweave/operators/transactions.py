@@ -23,14 +23,15 @@ def parse_transactions(df: DataFrame, key: str = "key", value: str = "value") ->
     ``reason`` is null for a usable record, else one of ``null_key``,
     ``unreadable_json``, ``bad_amount`` or ``bad_time``.
     """
-    parsed = J.parse(F.col(value))
-    amount = J.integral(parsed, "$.amount")
-    time = parse_iso(J.get(parsed, "$.time", "string"))
+    parsed = F.col("__v")
+    typed = (df.withColumn("__v", J.parse(F.col(value)))
+               .withColumn("amount", J.integral(parsed, "$.amount"))
+               .withColumn("time", parse_iso(J.get(parsed, "$.time", "string"))))
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
               .when(~J.is_object(F.col(value), parsed), F.lit("unreadable_json"))
-              .when(amount.isNull(), F.lit("bad_amount"))
-              .when(time.isNull(), F.lit("bad_time")))
-    return df.withColumn("amount", amount).withColumn("time", time).withColumn("reason", reason)
+              .when(F.col("amount").isNull(), F.lit("bad_amount"))
+              .when(F.col("time").isNull(), F.lit("bad_time")))
+    return typed.withColumn("reason", reason).drop("__v")
 
 
 def usable(parsed: DataFrame) -> DataFrame:

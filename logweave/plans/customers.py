@@ -21,7 +21,15 @@ LOYALTY_POINTS = {"name": "loyalty_points", "type": "int", "default": 0}
 
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return log_records(read_table(spark, folder, "customer_payloads"))
+    return S.with_parsed(log_records(read_table(spark, folder, "customer_payloads")))
+
+
+def _text():
+    return F.col("payload")
+
+
+def _parsed():
+    return F.col("__v")
 
 
 def _registry(spark: SparkSession, folder: str) -> dict[int, dict]:
@@ -31,19 +39,21 @@ def _registry(spark: SparkSession, folder: str) -> dict[int, dict]:
 def _valid_under(spark: SparkSession, folder: str, schema_id: int, registry) -> DataFrame:
     payloads = _payloads(spark, folder)
     return payloads.where((F.col("schema_id") == schema_id)
-                          & S.is_valid(F.col("payload"), registry[schema_id]))
+                          & S.is_valid(_text(), _parsed(), registry[schema_id]))
 
 
 def validate_customer_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload checked against its writer schema, with the failing field
     paths; invalid payloads are written to a quarantine with their errors."""
     registry = _registry(spark, folder)
-    errors = S.payload_errors(F.col("payload"), F.col("schema_id"), registry)
+    errors = S.payload_errors(_text(), _parsed(), F.col("schema_id"), registry)
     checked = _payloads(spark, folder).select(*POSITION, "schema_id", "payload", errors.alias("errors"))
-    checked = checked.withColumn("valid", F.size("errors") == 0)
     base = run_folder(spark, "customer-validation")
-    checked.where(~F.col("valid")).write.parquet(f"{base}/quarantine")
-    return checked.select(*POSITION, "schema_id", "valid", "errors")
+    # Check each payload once; the quarantine and the result read the stored checks.
+    checked.withColumn("valid", F.size("errors") == 0).write.parquet(f"{base}/checked")
+    stored = spark.read.parquet(f"{base}/checked")
+    stored.where(~F.col("valid")).write.parquet(f"{base}/quarantine")
+    return stored.select(*POSITION, "schema_id", "valid", "errors")
 
 
 def apply_customer_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,31 +61,32 @@ def apply_customer_defaults(spark: SparkSession, folder: str) -> DataFrame:
     registry = _registry(spark, folder)
     v1 = registry[1]
     rows = _valid_under(spark, folder, 1, registry)
-    return rows.select(*POSITION, *S.read_as(F.col("payload"), v1, v1))
+    return rows.select(*POSITION, *S.read_as(_parsed(), v1, v1))
 
 
 def customers_as_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Version-1 records read under the version-2 schema."""
     registry = _registry(spark, folder)
     rows = _valid_under(spark, folder, 1, registry)
-    return rows.select(*POSITION, *S.read_as(F.col("payload"), registry[1], registry[2]))
+    return rows.select(*POSITION, *S.read_as(_parsed(), registry[1], registry[2]))
 
 
 def customers_as_v1(spark: SparkSession, folder: str) -> DataFrame:
     """Version-2 records read under the version-1 schema."""
     registry = _registry(spark, folder)
     rows = _valid_under(spark, folder, 2, registry)
-    return rows.select(*POSITION, *S.read_as(F.col("payload"), registry[2], registry[1]))
+    return rows.select(*POSITION, *S.read_as(_parsed(), registry[2], registry[1]))
 
 
 def mixed_versions_as_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Version-1 and version-2 records, each valid under its own schema, in the version-2 shape."""
     registry = _registry(spark, folder)
     payloads = _payloads(spark, folder)
-    text, sid = F.col("payload"), F.col("schema_id")
-    valid = ((sid == 1) & S.is_valid(text, registry[1])) | ((sid == 2) & S.is_valid(text, registry[2]))
-    v1_cols = S.read_as(text, registry[1], registry[2])
-    v2_cols = S.read_as(text, registry[2], registry[2])
+    sid = F.col("schema_id")
+    valid = (((sid == 1) & S.is_valid(_text(), _parsed(), registry[1]))
+             | ((sid == 2) & S.is_valid(_text(), _parsed(), registry[2])))
+    v1_cols = S.read_as(_parsed(), registry[1], registry[2])
+    v2_cols = S.read_as(_parsed(), registry[2], registry[2])
     names = [f["name"] for f in registry[2]["fields"]]
     picked = [F.when(sid == 1, a).otherwise(b).alias(n) for a, b, n in zip(v1_cols, v2_cols, names)]
     return payloads.where(valid).select(*POSITION, "schema_id", *picked)
@@ -100,7 +111,7 @@ def audit_customer_schema_change(spark: SparkSession, folder: str) -> DataFrame:
     (version 2 plus ``loyalty_points`` defaulting to 0) could read."""
     registry = _registry(spark, folder)
     candidate = S.extend(registry[2], LOYALTY_POINTS)
-    readable = S.is_valid(F.col("payload"), candidate)
+    readable = S.is_valid(_text(), _parsed(), candidate)
     return _payloads(spark, folder).groupBy("schema_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(readable).alias("readable"),
@@ -113,4 +124,4 @@ def normalize_nested_customers(spark: SparkSession, folder: str) -> DataFrame:
     registry = _registry(spark, folder)
     v3 = registry[3]
     rows = _valid_under(spark, folder, 3, registry)
-    return rows.select(*POSITION, *S.read_as(F.col("payload"), v3, v3))
+    return rows.select(*POSITION, *S.read_as(_parsed(), v3, v3))

@@ -41,11 +41,11 @@ def test_defaults_fill_absent_fields_only(spark):
 
 def test_evolution_in_both_directions(spark):
     old = spark.createDataFrame([('{"first_name": "a", "age": 3, "height": 1.5}',)], "payload string")
-    as_v2 = old.select(*S.read_as(F.col("payload"), V1, V2)).first()
+    as_v2 = old.select(*S.read_as(F.try_parse_json("payload"), V1, V2)).first()
     assert (as_v2.phone_number, as_v2.email, as_v2.height) == (None, "missing@example.com", 1.5)
     new = spark.createDataFrame([('{"first_name": "b", "age": 4, "height": 2.5, "email": "x@y"}',)],
                                 "payload string")
-    as_v1 = new.select(*S.read_as(F.col("payload"), V2, V1)).first()
+    as_v1 = new.select(*S.read_as(F.try_parse_json("payload"), V2, V1)).first()
     assert as_v1.asDict() == {"first_name": "b", "age": 4, "height": 2.5, "automated_email": True}
 
 
@@ -53,8 +53,8 @@ def test_candidate_schema_compatibility(spark):
     payloads = spark.createDataFrame([('{"f1": "v"}',), ('{"f1": "w"}',)], "payload string")
     with_default = S.extend(F1, {"name": "f2", "type": "int", "default": 0})
     to_int = {"type": "record", "name": "r", "fields": [{"name": "f1", "type": "int"}]}
-    assert payloads.where(S.is_valid(F.col("payload"), with_default)).count() == 2
-    assert payloads.where(S.is_valid(F.col("payload"), to_int)).count() == 0
+    assert payloads.where(S.is_valid(F.col("payload"), F.try_parse_json("payload"), with_default)).count() == 2
+    assert payloads.where(S.is_valid(F.col("payload"), F.try_parse_json("payload"), to_int)).count() == 0
 
 
 def test_produce_request_values_are_decoded(spark):

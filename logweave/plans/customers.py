@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import schemas as S
 from ..session import run_folder
+from ..sources.avro import export_avro_as_json, read_avro_files, write_avro_files
 from ..sources.tables import log_records, read_table
 
 POSITION = ["log_partition", "log_offset"]
@@ -125,3 +126,47 @@ def normalize_nested_customers(spark: SparkSession, folder: str) -> DataFrame:
     v3 = registry[3]
     rows = _valid_under(spark, folder, 3, registry)
     return rows.select(*POSITION, *S.read_as(_parsed(), v3, v3))
+
+
+# Position fields carried along in the Avro records so rows can be matched to their payloads.
+POSITION_FIELDS = [{"name": "log_partition", "type": "int"}, {"name": "log_offset", "type": "long"}]
+
+
+def _v1_rows(spark: SparkSession, folder: str, registry) -> DataFrame:
+    v1 = registry[1]
+    rows = _valid_under(spark, folder, 1, registry)
+    return rows.select(*POSITION, *S.read_as(_parsed(), v1, v1))
+
+
+def write_customer_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid version-1 customers written as deflate-9 Avro container files with
+    the writer schema embedded, and read back.  Needs the spark-avro connector."""
+    registry = _registry(spark, folder)
+    writer = S.extend({**registry[1], "fields": POSITION_FIELDS}, *registry[1]["fields"])
+    path = f"{run_folder(spark, 'customers-avro')}/v1"
+    write_avro_files(_v1_rows(spark, folder, registry), path, writer)
+    return read_avro_files(spark, path)
+
+
+def read_customer_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Version-1 Avro container files read with the version-2 reader schema
+    (absent fields take the reader's defaults).  Needs the spark-avro connector."""
+    registry = _registry(spark, folder)
+    writer = S.extend({**registry[1], "fields": POSITION_FIELDS}, *registry[1]["fields"])
+    reader = S.extend({**registry[2], "fields": POSITION_FIELDS}, *registry[2]["fields"])
+    path = f"{run_folder(spark, 'customers-avro')}/v1"
+    write_avro_files(_v1_rows(spark, folder, registry), path, writer)
+    return read_avro_files(spark, path, reader)
+
+
+def export_customer_json(spark: SparkSession, folder: str) -> DataFrame:
+    """A whole Avro dataset of version-2 customers converted to JSON lines with
+    nulls kept.  Needs the spark-avro connector."""
+    registry = _registry(spark, folder)
+    v2 = registry[2]
+    writer = S.extend({**v2, "fields": POSITION_FIELDS}, *v2["fields"])
+    rows = _valid_under(spark, folder, 2, registry).select(*POSITION, *S.read_as(_parsed(), v2, v2))
+    base = run_folder(spark, "customers-export")
+    write_avro_files(rows, f"{base}/avro", writer)
+    export_avro_as_json(spark, f"{base}/avro", f"{base}/json")
+    return spark.read.text(f"{base}/json").withColumnRenamed("value", "json")

@@ -92,3 +92,18 @@ def test_envelope_round_trip(spark):
     assert all(r.value == r.back for r in back)
     bare = spark.createDataFrame([('"just text"',)], "json string")
     assert bare.select(EV.unwrap(F.col("json"))).first()[0] == "just text"
+
+
+def test_avro_jobs_need_the_connector(spark, small):
+    import pytest
+
+    from logweave.plans import customers
+    from logweave.sources.avro import avro_available
+    if not avro_available(spark):
+        with pytest.raises(RuntimeError):
+            customers.write_customer_avro(spark, small)
+        return
+    written = customers.write_customer_avro(spark, small)
+    expected = customers.apply_customer_defaults(spark, small)
+    assert sorted(map(tuple, written.select(*expected.columns).collect())) == sorted(
+        map(tuple, expected.collect()))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_route
@@ -181,11 +181,16 @@ def hopping_rating_stats(df: DataFrame, size_days: int = WINDOW_DAYS) -> DataFra
     UTC midnight, by ``event_time``.
 
     Records are first summed per (course, day); each daily row then feeds the
-    ``size_days`` windows that hold its day.  The expansion works on the
-    daily summary, never on the raw records.
+    ``size_days`` windows that hold its day, so the expansion works on the
+    daily summary, never on the raw records.  The title of a window is that
+    of its last record in log order: each day's last record gets a rank
+    within its course (a window over at most one row per day), the expanded
+    rows carry only numbers -- a hash aggregate -- and the title is joined
+    back by (course, rank).
     """
     order_struct = F.struct(*order_cols())
     value = rating_value(F.col("rating"))
+    sums = ["__n", "__sum", *[f"__{c}" for c in BUCKET_COLUMNS]]
     daily = df.withColumn("__day", day_number(F.col("event_time"))).groupBy("course_id", "__day").agg(
         F.max(order_struct).alias("__last"),
         F.max_by(F.col("course_title"), order_struct).alias("__title"),
@@ -194,16 +199,21 @@ def hopping_rating_stats(df: DataFrame, size_days: int = WINDOW_DAYS) -> DataFra
         F.max("created").alias("__created"),
         *[F.sum(bucket_flag(F.col("rating"), c)).cast("long").alias(f"__{c}") for c in BUCKET_COLUMNS],
     )
-    starts = daily.withColumn(
-        "__start", F.explode(F.sequence(F.col("__day") - (size_days - 1), F.col("__day"))))
+    ranked = daily.withColumn(
+        "__rank", F.row_number().over(Window.partitionBy("course_id").orderBy("__last")))
+    starts = ranked.select(
+        "course_id", "__rank", "__created", *sums,
+        F.explode(F.sequence(F.col("__day") - (size_days - 1), F.col("__day"))).alias("__start"))
     windows = starts.groupBy("course_id", "__start").agg(
-        F.max_by("__title", "__last").alias("course_title"),
+        F.max("__rank").alias("__rank"),
         F.sum("__n").cast("long").alias("count_reviews"),
         F.sum("__sum").alias("sum_rating"),
         F.max("__created").alias("last_review_time"),
         *[F.sum(f"__{c}").cast("long").alias(c) for c in BUCKET_COLUMNS],
     )
-    windows = (windows.withColumn("window_start", day_start(F.col("__start")))
+    titles = ranked.select("course_id", "__rank", F.col("__title").alias("course_title"))
+    windows = (windows.join(titles, on=["course_id", "__rank"])
+                      .withColumn("window_start", day_start(F.col("__start")))
                       .withColumn("window_end", day_start(F.col("__start") + size_days)))
     stats = _finish_stats(windows, ["window_start", "window_end"])
     return stats.select("course_id", "window_start", "window_end",

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import choices as C
-from ..sources.tables import log_order, read_table
+from ..sources.tables import log_order, log_records, read_table
 
 HOUR_MICROS = 3_600_000_000
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    lines = read_table(spark, folder, "choice_lines").dropDuplicates(["log_partition", "log_offset"])
+    lines = log_records(read_table(spark, folder, "choice_lines"))
     return C.parse_choices(lines)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changelog as CL
-from ..sources.tables import read_table
+from ..sources.tables import log_records, read_table
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,8 +14,8 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
-    # Rows with the same seq are one purchase delivered twice.
-    return read_table(spark, folder, "purchases").dropDuplicates(["seq"])
+    # Rows with the same seq are one purchase delivered twice (equal rows).
+    return log_records(read_table(spark, folder, "purchases"))
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:

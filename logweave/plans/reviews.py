@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ratings import STAT_COLUMNS
+from ..functions.times import instant
 from ..operators import reviews as R
 from ..operators.sinks import read_keyed_table, upsert_by_key
 from ..session import run_folder
-from ..sources.tables import read_table
+from ..sources.tables import log_records, read_table
 
 AS_OF = datetime(2024, 4, 15, 12, 0, tzinfo=timezone.utc)
 # Ingest time that separates the first and second statistics batch of the upsert job.
@@ -39,7 +40,7 @@ def split_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns review_id, position and route, read back from the written tables.
     """
-    feed = read_table(spark, folder, "review_feed").dropDuplicates(["log_partition", "log_offset"])
+    feed = log_records(read_table(spark, folder, "review_feed"))
     routed = R.with_route(feed)
     counted = routed.observe("route_counts",
                              F.count_if(F.col("route") == "valid").alias("valid"),
@@ -119,7 +120,7 @@ def upsert_course_stats(spark: SparkSession, folder: str) -> DataFrame:
     time) into a keyed table that does not exist yet, replay the second
     batch, and return the table."""
     valid = R.valid_reviews(_records(spark, folder))
-    split = F.col("ingest_ts") < F.lit(UPSERT_SPLIT)
+    split = F.col("ingest_ts") < instant(UPSERT_SPLIT)
     first = R.rating_stats(valid.where(split))
     second = R.rating_stats(valid.where(~split))
     target = f"{run_folder(spark, 'course-stats')}/table"

@@ -43,9 +43,16 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path)
 
 
-def log_records(df: DataFrame, position=POSITION) -> DataFrame:
-    """One row per log position: copies delivered twice are dropped."""
-    return df.dropDuplicates(list(position))
+def log_records(df: DataFrame) -> DataFrame:
+    """One row per log position: copies delivered twice are dropped.
+
+    A copy is the same record delivered again, equal in every column, so
+    whole-row ``distinct`` removes it.  Unlike dropping duplicates by position
+    (which keeps ``first`` of every other column and so plans a sort-based
+    aggregate), this is a hash aggregate with map-side combining.  Project
+    the needed columns first so that only they are hashed and shuffled.
+    """
+    return df.distinct()
 
 
 def log_order(prefix: str = "") -> list:

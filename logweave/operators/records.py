@@ -1,0 +1,51 @@
+"""Record-level operators on keyed records (``key``, ``value`` and order columns).
+
+Each is one DataFrame call, kept thin on purpose: they name the stream
+operations the jobs are built from and work unchanged on batch and streaming
+DataFrames.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def filter_records(df: DataFrame, predicate: Column) -> DataFrame:
+    """Keep records for which ``predicate`` holds (a null predicate drops the record)."""
+    return df.where(predicate)
+
+
+def map_values(df: DataFrame, expr: Column, value: str = "value") -> DataFrame:
+    """Replace the value, keeping the key and order columns."""
+    return df.withColumn(value, expr)
+
+
+def select_key(df: DataFrame, expr: Column, key: str = "key") -> DataFrame:
+    """Re-key records from the value, a nested field or a window."""
+    return df.withColumn(key, expr)
+
+
+def flat_map_values(df: DataFrame, array_expr: Column, value: str = "value",
+                    position: str = "position") -> DataFrame:
+    """Zero or more values per record, in order; ``position`` joins the order columns."""
+    others = [c for c in df.columns if c != value]
+    return df.select(*others, F.posexplode(array_expr).alias(position, value))
+
+
+def branch(df: DataFrame, routes: Sequence[tuple[str, Column]], route: str = "route") -> DataFrame:
+    """Tag each record with the first route whose predicate holds; records
+    matching no route are dropped.  Write with ``partitionBy(route)`` to get
+    one output per route from a single pass."""
+    choice = F.lit(None).cast("string")
+    for name, predicate in reversed(list(routes)):
+        choice = F.when(predicate, F.lit(name)).otherwise(choice)
+    return df.withColumn(route, choice).where(F.col(route).isNotNull())
+
+
+def observe_records(df: DataFrame, name: str, *metrics: Column) -> DataFrame:
+    """Pass records through unchanged while reporting ``metrics`` (aggregate
+    expressions) for each batch or micro-batch under ``name``."""
+    return df.observe(name, *(metrics or (F.count(F.lit(1)).alias("records"),)))

@@ -80,7 +80,8 @@ def _current_paths(spark: SparkSession, target: str) -> dict[int, str]:
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
-    return bool(committed_versions(spark, target))
+    """The table holds rows (an empty batch writes no version)."""
+    return bool(_current_paths(spark, target))
 
 
 def read_keyed_table(spark: SparkSession, target: str, schema=None) -> DataFrame:
@@ -112,7 +113,7 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
     true remove their key instead of being stored.  Columns new to the table
     are added (older rows read them as null).  With ``epoch`` (a micro-batch
     id) a batch already committed is skipped.  Returns the version written,
-    or None when skipped.
+    or None when skipped or empty.
     """
     keys = list(keys)
     if epoch is not None and epoch_applied(spark, target, epoch):
@@ -123,6 +124,9 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
     try:
         # The set of touched buckets is bounded by ``buckets``.
         touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
+        if not touched:
+            # An empty batch changes nothing, also when replayed.
+            return None
         if epoch is not None:
             version = epoch + 1
         else:
@@ -137,8 +141,6 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
             merged = kept.unionByName(staged, allowMissingColumns=True)
         else:
             merged = staged
-        if not touched:
-            merged = merged.limit(0)
         attempt = f"{target}/v={version:09d}-{uuid.uuid4().hex[:8]}"
         merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(attempt)
         return version

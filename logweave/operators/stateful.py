@@ -40,7 +40,7 @@ def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     if not frames:
         return pd.DataFrame()
     rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    return rows.sort_values(order, kind="stable")
+    return rows if len(rows) == 1 else rows.sort_values(order, kind="stable")
 
 
 # -- first-copy-wins admission with expiry ---------------------------------
@@ -60,37 +60,37 @@ def admission_processor(retract: bool = True) -> Callable:
     watermark passes the record's expiry forget the id and, with ``retract``,
     emit the admitted record again with its rating negated.
 
-    Rows must carry ``eligible`` (the age check on arrival), ``expires_ms``
-    (creation time plus the time to live, in epoch milliseconds) and the
-    usual review columns; event time is ``ingest_ts``.
+    Input rows are the :data:`ADMISSION_OUTPUT` columns in that order (with
+    ``kind`` = 'admit'), then ``eligible`` (the age check on arrival) and
+    ``expires_ms`` (creation time plus the time to live, in epoch
+    milliseconds); event time is ``ingest_ts``.  Most ids arrive once, so the
+    one-row case avoids sorting and copying.
     """
+    width = len(_ADMISSION_COLUMNS)
 
     def process(key, batches, state):
-        review_id = key[0]
         if state.hasTimedOut:
             if retract and state.exists:
                 (lp, lo, ingest, course, title, rating, created) = state.get
-                yield pd.DataFrame([{
-                    "review_id": review_id, "kind": "retract", "log_partition": lp, "log_offset": lo,
-                    "ingest_ts": ingest, "course_id": course, "course_title": title,
-                    "rating": "-" + rating, "created": created}], columns=_ADMISSION_COLUMNS)
+                yield pd.DataFrame([(key[0], "retract", lp, lo, ingest, course, title, "-" + rating, created)],
+                                   columns=_ADMISSION_COLUMNS)
             state.remove()
             return
+        if state.exists:
+            return
         rows = _rows(batches, ["ingest_ts", "log_partition", "log_offset"])
-        if state.exists or rows.empty:
+        if rows.empty:
             return
-        eligible = rows[rows["eligible"]]
-        if eligible.empty:
+        eligible = rows["eligible"].to_numpy()
+        at = int(eligible.argmax())
+        if not eligible[at]:
             return
-        first = eligible.iloc[0]
-        state.update((int(first.log_partition), int(first.log_offset), first.ingest_ts,
-                      int(first.course_id), first.course_title, first.rating, first.created))
-        state.setTimeoutTimestamp(max(int(first.expires_ms), state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame([{
-            "review_id": review_id, "kind": "admit", "log_partition": first.log_partition,
-            "log_offset": first.log_offset, "ingest_ts": first.ingest_ts, "course_id": first.course_id,
-            "course_title": first.course_title, "rating": first.rating, "created": first.created}],
-            columns=_ADMISSION_COLUMNS)
+        first = rows.iloc[at:at + 1, :width]
+        values = first.iloc[0]
+        state.update((int(values.log_partition), int(values.log_offset), values.ingest_ts,
+                      int(values.course_id), values.course_title, values.rating, values.created))
+        state.setTimeoutTimestamp(max(int(rows["expires_ms"].iat[at]), state.getCurrentWatermarkMs() + 1))
+        yield first
 
     return process
 
@@ -154,3 +154,33 @@ def as_of_processor() -> Callable:
             yield pd.DataFrame(out, columns=["seq", "user_key", "purchase", "profile", "matched"])
 
     return process
+
+
+# -- event time carried forward along a log partition ------------------------
+
+EVENT_TIME_STATE = "last_usable timestamp"
+
+
+def event_time_processor(as_of, columns: list[str]) -> Callable:
+    """Per log partition: ``event_time`` is ``created`` when it is set and not
+    before the epoch, else the last such time earlier in the partition (kept
+    in state across micro-batches), else ``as_of``.  Vectorised over the
+    batch's rows of the partition, in offset order.
+    """
+    fallback = pd.Timestamp(as_of).tz_convert(None) if pd.Timestamp(as_of).tzinfo else pd.Timestamp(as_of)
+
+    def process(key, batches, state):
+        rows = _rows(batches, ["log_offset"])
+        if rows.empty:
+            return
+        usable = rows["created"].where(rows["usable"])
+        carried = usable.ffill()
+        if state.exists:
+            carried = carried.fillna(state.get[0])
+        last = carried.dropna()
+        if len(last):
+            state.update((last.iloc[-1],))
+        rows = rows.assign(event_time=carried.fillna(fallback))
+        yield rows[columns + ["event_time"]]
+
+    return process

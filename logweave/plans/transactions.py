@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import transactions as T
 from ..operators.fold import fold_by_key
 from ..session import run_folder
-from ..sources.logs import replay_range
+from ..sources.logs import replay_range, write_records
 from ..sources.tables import log_records, read_table
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def publish_balances(spark: SparkSession, folder: str, partitions: int = 3) -> D
     out by partition (equal keys in one partition) and return what was written."""
     records = T.balance_records(T.account_balance(T.usable(_parsed(spark, folder))), partitions)
     out = f"{run_folder(spark, 'balances-topic')}/records"
-    records.repartition(partitions, "partition").write.partitionBy("partition").parquet(out)
+    write_records(records, out, "key", "value", partitions)
     return spark.read.parquet(out).select("key", "value", F.col("partition").cast("int"))
 
 

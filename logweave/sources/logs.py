@@ -62,3 +62,29 @@ def stream_text_lines(spark: SparkSession, path: str, files_per_trigger: int | N
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.text(path)
+
+
+def write_records(df: DataFrame, target: str, key: str | None, value, partitions: int,
+                  order: list[str] | None = None, kafka_servers: str | None = None) -> None:
+    """Publish rows as keyed records.
+
+    ``value`` is a column name or expression (a string, a number, or
+    ``to_json(struct(...))``).  Equal keys go to the same partition, a
+    function of the key alone.  With ``kafka_servers`` the records go to topic
+    ``target`` through Spark's Kafka sink; otherwise to Parquet under
+    ``target`` laid out by partition, each partition sorted by ``order``.
+    """
+    value_col = F.col(value) if isinstance(value, str) else value
+    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    partition = (F.pmod(F.xxhash64(key_col), F.lit(partitions)) if key
+                 else F.pmod(F.monotonically_increasing_id(), F.lit(partitions)))
+    records = df.select(*(order or []), key_col.alias("key"), value_col.cast("string").alias("value"),
+                        partition.cast("int").alias("partition"))
+    if kafka_servers:
+        (records.select("key", "value", "partition").write.format("kafka")
+         .option("kafka.bootstrap.servers", kafka_servers).option("topic", target).save())
+        return
+    laid_out = records.repartition(partitions, "partition")
+    if order:
+        laid_out = laid_out.sortWithinPartitions("partition", *order)
+    laid_out.drop(*(order or [])).write.partitionBy("partition").parquet(target)

@@ -13,12 +13,14 @@ batch that was already committed (see :mod:`logweave.operators.sinks`).
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ratings import (BUCKET_COLUMNS, STAT_COLUMNS, bucket_flag, rating_value,
                                  unsigned_text)
-from ..functions.times import MICROS_PER_DAY, at_least_epoch, is_usable_time
+from ..functions.times import MICROS_PER_DAY, at_least_epoch, instant, is_usable_time
 from ..operators import choices as C
 from ..operators import posts as P
 from ..operators import reviews as R
@@ -26,8 +28,9 @@ from ..operators import transactions as T
 from ..operators import words as W
 from ..operators.sinks import read_keyed_table, table_exists, upsert_by_key
 from ..operators.stateful import (ADMISSION_OUTPUT, ADMISSION_STATE, AS_OF_OUTPUT, AS_OF_STATE,
-                                  DELTA_OUTPUT, DELTA_STATE, admission_processor, as_of_processor,
-                                  transform_by_key, value_change_processor)
+                                  DELTA_OUTPUT, DELTA_STATE, EVENT_TIME_STATE, admission_processor,
+                                  as_of_processor, event_time_processor, transform_by_key,
+                                  value_change_processor)
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
 from ..sources.tables import POSITION, stream_table
@@ -35,6 +38,8 @@ from .runner import DEFAULT_LATENESS, drop_redelivered, run_available
 
 RECENT_DAYS = 90
 WINDOW_DAYS = 91
+# Reference instant standing in for the wall clock.
+AS_OF = datetime(2024, 4, 15, 12, 0, tzinfo=timezone.utc)
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -135,7 +140,9 @@ def _admissions(spark: SparkSession, folder: str, files_per_trigger: int | None,
     reviews = _review_stream(spark, folder, files_per_trigger)
     eligible = R.is_recent_on_arrival(F.col("created"), F.col("ingest_ts"), RECENT_DAYS)
     expires = F.floor((F.unix_micros("created") + F.lit(RECENT_DAYS * MICROS_PER_DAY)) / 1000)
-    staged = (reviews.withColumn("eligible", F.coalesce(eligible, F.lit(False)))
+    staged = (reviews.select("review_id", F.lit("admit").alias("kind"), "log_partition", "log_offset",
+                             "ingest_ts", "course_id", "course_title", "rating", "created")
+                     .withColumn("eligible", F.coalesce(eligible, F.lit(False)))
                      .withColumn("expires_ms", expires.cast("long"))
                      .withWatermark("ingest_ts", lateness))
     return transform_by_key(staged, ["review_id"], admission_processor(retract=retract),
@@ -172,18 +179,18 @@ def transform_reviews_by_key(spark: SparkSession, folder: str, work: str | None
         "review_id", "kind", "course_id", "rating", "created")
 
 
-def _merge_trailing(target: str):
-    """foreachBatch step: add a batch's admissions and retractions to the
-    stored per-course sums (once per batch id)."""
+def _merge_stat_deltas(target: str, sign_col=None):
+    """foreachBatch step: add a batch's signed review rows to the stored
+    per-course sums, once per batch id.  ``sign_col`` gives +1 or -1 per row
+    (a retraction subtracts); titles follow the latest row with sign +1."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        sign = F.when(F.col("kind") == "retract", F.lit(-1)).otherwise(F.lit(1))
-        order = F.when(F.col("kind") == "admit",
-                       F.struct("ingest_ts", "log_partition", "log_offset"))
+        sign = sign_col if sign_col is not None else F.lit(1)
+        order = F.when(sign > 0, F.struct("ingest_ts", "log_partition", "log_offset"))
         delta = batch.groupBy("course_id").agg(
             F.sum(sign).cast("long").alias("count_reviews"),
-            F.sum(rating_value(F.col("rating"))).alias("sum_rating"),
+            F.sum(sign * rating_value(unsigned_text(F.col("rating")))).alias("sum_rating"),
             F.max("created").alias("last_review_time"),
             F.max(order).alias("title_order"),
             F.max_by("course_title", order).alias("course_title"),
@@ -208,6 +215,14 @@ def _merge_trailing(target: str):
     return apply
 
 
+def _stats_table(spark: SparkSession, target: str) -> DataFrame:
+    table = read_keyed_table(spark, target)
+    count = F.col("count_reviews")
+    return table.withColumn("average_rating", F.when(count != 0, F.col("sum_rating") / count)) \
+                .withColumn("last_review_time", at_least_epoch(F.col("last_review_time"))) \
+                .select(*STAT_COLUMNS)
+
+
 def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | None = None,
                                  files_per_trigger: int | None = None,
                                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -215,13 +230,11 @@ def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | N
     by its timer when it expires, per-course sums kept current."""
     work = _work(spark, work, "trailing-stream")
     events = _admissions(spark, folder, files_per_trigger, retract=True, lateness=lateness)
-    run_available(lambda: events.writeStream.outputMode("append").foreachBatch(_merge_trailing(f"{work}/table")),
+    sign = F.when(F.col("kind") == "retract", F.lit(-1)).otherwise(F.lit(1))
+    merge = _merge_stat_deltas(f"{work}/table", sign)
+    run_available(lambda: events.writeStream.outputMode("append").foreachBatch(merge),
                   f"{work}/checkpoint", "course_stats_trailing_stream")
-    table = read_keyed_table(spark, f"{work}/table")
-    count = F.col("count_reviews")
-    return table.withColumn("average_rating", F.when(count != 0, F.col("sum_rating") / count)) \
-                .withColumn("last_review_time", at_least_epoch(F.col("last_review_time"))) \
-                .select(*STAT_COLUMNS)
+    return _stats_table(spark, f"{work}/table")
 
 
 def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | None = None,
@@ -353,3 +366,59 @@ def ingest_text_folder(spark: SparkSession, source: str, work: str,
     run_available(lambda: lines.writeStream.format("parquet").option("path", f"{work}/lines"),
                   f"{work}/checkpoint", "ingest_text_files")
     return spark.read.parquet(f"{work}/lines").select("value")
+
+
+# -- the end-to-end review pipeline ------------------------------------------
+
+_REVIEW_COLUMNS = ["review_id", "log_partition", "log_offset", "ingest_ts", "course_id", "course_title",
+                   "rating", "created", "route"]
+_TIMED_SCHEMA = ("review_id long, log_partition int, log_offset long, ingest_ts timestamp, course_id long, "
+                 "course_title string, rating string, created timestamp, route string, event_time timestamp")
+
+
+def review_pipeline_stream(spark: SparkSession, folder: str, work: str | None = None,
+                           files_per_trigger: int | None = None, as_of: datetime = AS_OF,
+                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The review pipeline as three checkpointed streaming queries over the feed:
+
+    1. every record, all fields, into valid and fraud folders (file sink);
+    2. all-time statistics over valid records, upserted per course each batch;
+    3. statistics over valid records whose event time (``created``, carried
+       forward per log partition when unusable) falls in the current 91-day
+       window, added per batch into a keyed table.
+
+    Each query resumes from its own checkpoint; every sink is exactly-once.
+    Returns both statistics tables with a ``scope`` column.
+    """
+    work = _work(spark, work, "review-pipeline")
+    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION,
+                            lateness=lateness)
+    routed = R.with_route(feed)
+    run_available(lambda: routed.writeStream.format("parquet").partitionBy("route")
+                  .option("path", f"{work}/records"), f"{work}/checkpoints/records", "review_records")
+
+    flat = routed.select(
+        "review_id", "log_partition", "log_offset", "ingest_ts",
+        F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"),
+        "rating", "created", "route")
+    all_time = R.rating_stats(flat.where(F.col("route") == "valid"))
+    run_available(lambda: all_time.writeStream.outputMode("update").foreachBatch(
+        _upsert_each_batch(f"{work}/all_time", ["course_id"])),
+        f"{work}/checkpoints/all_time", "review_all_time")
+
+    end = R.window_end_after(as_of)
+    start = end - timedelta(days=WINDOW_DAYS)
+    timed = transform_by_key(flat.withColumn("usable", is_usable_time(F.col("created"))),
+                             ["log_partition"], event_time_processor(as_of, _REVIEW_COLUMNS),
+                             _TIMED_SCHEMA, EVENT_TIME_STATE)
+    recent = timed.where((F.col("route") == "valid") & (F.col("event_time") >= instant(start))
+                         & (F.col("event_time") < instant(end)))
+    run_available(lambda: recent.writeStream.outputMode("append").foreachBatch(
+        _merge_stat_deltas(f"{work}/recent")), f"{work}/checkpoints/recent", "review_recent")
+
+    scoped = [_stats_table(spark, f"{work}/{scope}").withColumn("scope", F.lit(scope))
+              for scope in ("all_time", "recent") if table_exists(spark, f"{work}/{scope}")]
+    out = scoped[0]
+    for more in scoped[1:]:
+        out = out.unionByName(more)
+    return out.select("scope", *STAT_COLUMNS)

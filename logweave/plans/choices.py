@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ..operators import choices as C
 from ..sources.tables import log_order, log_records, read_table
 
-HOUR_MICROS = 3_600_000_000
+# Log slice of the changelog's running counts.  Only three colours exist and
+# the update sequence is global, so slices stay short (a minute of log time)
+# to keep every window partition small however busy the log is.
+MINUTE_MICROS = 60_000_000
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,5 +36,5 @@ def colour_counts_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def colour_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Each update of the per-colour user counts as the choices arrive."""
-    bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(HOUR_MICROS)).cast("long")
+    bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(MINUTE_MICROS)).cast("long")
     return C.latest_value_changelog(_kept(spark, folder), log_order(), bucket)

@@ -35,6 +35,11 @@ def ingest_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/statuses")
 
 
+def status_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """Deletion notices of the feed as (status_id, user_id) rows with their position."""
+    return P.deletion_notices(_parsed(spark, folder))
+
+
 def posts_high_followers(spark: SparkSession, folder: str, minimum: int = 10_000) -> DataFrame:
     """Records whose author has more than ``minimum`` followers, payload unchanged."""
     return P.followers_over(_records(spark, folder), minimum).select(

@@ -19,7 +19,8 @@ def _purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    current = CL.latest_by_key(_changes(spark, folder), ["user_key"], [F.col("seq")])
+    changes = _changes(spark, folder).select("user_key", "seq", "value")
+    current = CL.latest_by_key(changes, ["user_key"], [F.col("seq")])
     return current.select("user_key", F.col("value").alias("profile"))
 
 

@@ -14,7 +14,11 @@ time, a range of offsets).  It computes
 
 and combines carry-in with the in-segment value.  The join in step 3 is on
 the same (key, bucket) columns the segment window is partitioned by, so the
-large side is not shuffled a second time.
+large side is not shuffled a second time.  The summary is aggregated from
+the input with map-side partial aggregation, so its shuffle carries one row
+per (key, segment) per task rather than the rows themselves; the price is a
+second read of the input (after any shared upstream shuffle, which Spark
+reuses).
 
 Supported kinds: ``sum`` (nulls count as 0), ``max``, ``min`` and ``last``
 (latest non-null value in order).

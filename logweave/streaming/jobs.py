@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..functions.ratings import (BUCKET_COLUMNS, STAT_COLUMNS, bucket_flag, rating_value,
                                  unsigned_text)
-from ..functions.times import MICROS_PER_DAY, at_least_epoch, instant, is_usable_time
+from ..functions.times import (MICROS_PER_DAY, at_least_epoch, day_number, day_start, instant,
+                               is_usable_time)
 from ..operators import choices as C
 from ..operators import posts as P
 from ..operators import reviews as R
@@ -179,16 +180,20 @@ def transform_reviews_by_key(spark: SparkSession, folder: str, work: str | None
         "review_id", "kind", "course_id", "rating", "created")
 
 
-def _merge_stat_deltas(target: str, sign_col=None):
+def _merge_stat_deltas(target: str, sign_col=None, keys: list[str] | None = None, prepare=None):
     """foreachBatch step: add a batch's signed review rows to the stored
-    per-course sums, once per batch id.  ``sign_col`` gives +1 or -1 per row
-    (a retraction subtracts); titles follow the latest row with sign +1."""
+    per-key sums, once per batch id.  ``sign_col`` gives +1 or -1 per row
+    (a retraction subtracts); titles follow the latest row with sign +1.
+    ``keys`` default to the course; ``prepare`` may add key columns first."""
+    keys = keys or ["course_id"]
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        if prepare is not None:
+            batch = prepare(batch)
         sign = sign_col if sign_col is not None else F.lit(1)
         order = F.when(sign > 0, F.struct("ingest_ts", "log_partition", "log_offset"))
-        delta = batch.groupBy("course_id").agg(
+        delta = batch.groupBy(*keys).agg(
             F.sum(sign).cast("long").alias("count_reviews"),
             F.sum(sign * rating_value(unsigned_text(F.col("rating")))).alias("sum_rating"),
             F.max("created").alias("last_review_time"),
@@ -197,12 +202,12 @@ def _merge_stat_deltas(target: str, sign_col=None):
             *[F.sum(sign * bucket_flag(unsigned_text(F.col("rating")), c)).cast("long").alias(c)
               for c in BUCKET_COLUMNS])
         if table_exists(spark, target):
-            old = read_keyed_table(spark, target).join(delta.select("course_id"), "course_id", "left_semi")
-            both = delta.alias("d").join(old.alias("o"), "course_id", "left")
+            old = read_keyed_table(spark, target).join(delta.select(*keys), keys, "left_semi")
+            both = delta.alias("d").join(old.alias("o"), keys, "left")
             newer_title = F.col("o.title_order").isNull() | (
                 F.col("d.title_order").isNotNull() & (F.col("d.title_order") > F.col("o.title_order")))
             merged = both.select(
-                "course_id",
+                *keys,
                 *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.col(f"d.{c}")).alias(c)
                   for c in ["count_reviews", "sum_rating", *BUCKET_COLUMNS]],
                 F.greatest("o.last_review_time", "d.last_review_time").alias("last_review_time"),
@@ -210,7 +215,7 @@ def _merge_stat_deltas(target: str, sign_col=None):
                 F.when(newer_title, F.col("d.course_title")).otherwise(F.col("o.course_title")).alias("course_title"))
         else:
             merged = delta
-        upsert_by_key(spark, merged, target, ["course_id"], epoch=epoch)
+        upsert_by_key(spark, merged, target, keys, epoch=epoch)
 
     return apply
 
@@ -237,41 +242,52 @@ def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | N
     return _stats_table(spark, f"{work}/table")
 
 
-def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | None = None,
-                                files_per_trigger: int | None = None) -> DataFrame:
-    """91-day hopping-window course statistics advancing daily, with a 91-day
-    lateness bound, updated as reviews arrive.
+_REVIEW_COLUMNS = ["review_id", "log_partition", "log_offset", "ingest_ts", "course_id", "course_title",
+                   "rating", "created", "route"]
+_TIMED_SCHEMA = ("review_id long, log_partition int, log_offset long, ingest_ts timestamp, course_id long, "
+                 "course_title string, rating string, created timestamp, route string, event_time timestamp")
+
 
-    The stream form takes ``created`` as event time and, where it is
-    unusable, the record's log time.
+def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | None = None,
+                                files_per_trigger: int | None = None, as_of: datetime = AS_OF,
+                                lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """91-day hopping-window course statistics advancing daily, updated as
+    reviews arrive.
+
+    Event time is ``created``, carried forward per log partition by keyed
+    state when unusable (see :func:`event_time_processor`).  Each batch's
+    valid records are expanded into the windows holding them and added to a
+    table keyed by (course, window start); no window state is held in
+    memory, so late records of any age still land in their windows.
     """
     work = _work(spark, work, "hopping-stream")
-    reviews = _review_stream(spark, folder, files_per_trigger)
-    event_time = F.when(is_usable_time(F.col("created")), F.col("created")).otherwise(F.col("ingest_ts"))
-    timed = (reviews.withColumn("event_time", event_time)
-                    .withWatermark("event_time", f"{WINDOW_DAYS} days")
-                    .dropDuplicatesWithinWatermark(POSITION))
-    valid = R.valid_reviews(timed)
-    value = rating_value(F.col("rating"))
-    windows = valid.groupBy(F.window("event_time", f"{WINDOW_DAYS} days", "1 day"), "course_id").agg(
-        F.max_by("course_title", F.struct("ingest_ts", "log_partition", "log_offset")).alias("course_title"),
-        F.count(F.lit(1)).alias("count_reviews"), F.sum(value).alias("sum_rating"),
-        F.max("created").alias("last_review_time"),
-        *[F.sum(bucket_flag(F.col("rating"), c)).cast("long").alias(c) for c in BUCKET_COLUMNS])
-
-    def finish(b: DataFrame) -> DataFrame:
-        count = F.col("count_reviews")
-        return b.select(
-            "course_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            "course_title", F.when(count != 0, F.col("sum_rating") / count).alias("average_rating"),
-            "count_reviews", *BUCKET_COLUMNS,
-            at_least_epoch(F.col("last_review_time")).alias("last_review_time"), "sum_rating")
-
-    apply = _upsert_each_batch(f"{work}/table", ["course_id", "window_start"], finish)
-    run_available(lambda: windows.writeStream.outputMode("update").foreachBatch(apply),
+    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION,
+                            lateness=lateness)
+    flat = R.with_route(feed).select(
+        "review_id", "log_partition", "log_offset", "ingest_ts",
+        F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"),
+        "rating", "created", "route")
+    timed = transform_by_key(flat.withColumn("usable", is_usable_time(F.col("created"))),
+                             ["log_partition"], event_time_processor(as_of, _REVIEW_COLUMNS),
+                             _TIMED_SCHEMA, EVENT_TIME_STATE)
+    valid = timed.where(F.col("route") == "valid")
+
+    def windows_of(batch: DataFrame) -> DataFrame:
+        day = day_number(F.col("event_time"))
+        starts = batch.withColumn("__day", F.explode(F.sequence(day - (WINDOW_DAYS - 1), day)))
+        return starts.withColumn("window_start", day_start(F.col("__day"))).drop("__day")
+
+    merge = _merge_stat_deltas(f"{work}/table", keys=["course_id", "window_start"], prepare=windows_of)
+    run_available(lambda: valid.writeStream.outputMode("append").foreachBatch(merge),
                   f"{work}/checkpoint", "course_stats_hopping_stream")
-    return read_keyed_table(spark, f"{work}/table").select(
-        "course_id", "window_start", "window_end", *[c for c in STAT_COLUMNS if c != "course_id"])
+    table = read_keyed_table(spark, f"{work}/table")
+    count = F.col("count_reviews")
+    return table.select(
+        "course_id", "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_DAYS} DAYS")).alias("window_end"),
+        "course_title", F.when(count != 0, F.col("sum_rating") / count).alias("average_rating"),
+        "count_reviews", *BUCKET_COLUMNS,
+        at_least_epoch(F.col("last_review_time")).alias("last_review_time"), "sum_rating")
 
 
 # -- posts -------------------------------------------------------------------
@@ -370,12 +386,6 @@ def ingest_text_folder(spark: SparkSession, source: str, work: str,
 
 # -- the end-to-end review pipeline ------------------------------------------
 
-_REVIEW_COLUMNS = ["review_id", "log_partition", "log_offset", "ingest_ts", "course_id", "course_title",
-                   "rating", "created", "route"]
-_TIMED_SCHEMA = ("review_id long, log_partition int, log_offset long, ingest_ts timestamp, course_id long, "
-                 "course_title string, rating string, created timestamp, route string, event_time timestamp")
-
-
 def review_pipeline_stream(spark: SparkSession, folder: str, work: str | None = None,
                            files_per_trigger: int | None = None, as_of: datetime = AS_OF,
                            lateness: str = DEFAULT_LATENESS) -> DataFrame:

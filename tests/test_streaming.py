@@ -49,6 +49,8 @@ CASES = {
     "dedup": (streams.dedup_recent_reviews_stream, reviews.dedup_recent_reviews, {"review_feed": LOG_ORDER}),
     "profiles": (streams.latest_profiles_stream, profiles.latest_profiles, {"profile_changes": ["seq"]}),
     "colours": (streams.colour_counts_stream, choices.colour_counts_latest, {"choice_lines": LOG_ORDER}),
+    "hopping": (streams.course_stats_hopping_stream, reviews.course_stats_hopping_windows,
+                {"review_feed": LOG_ORDER}),
     "review_pipeline": (streams.review_pipeline_stream, reviews.review_analytics_run,
                         {"review_feed": LOG_ORDER}),
     "as_of": (streams.enrich_purchases_as_of_stream, profiles.enrich_purchases_as_of,

@@ -213,3 +213,17 @@ def read_as(parsed: Column, writer: Mapping, reader: Mapping) -> list[Column]:
 def encode(columns: list[str]) -> Column:
     """JSON payload of the given columns, nulls written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
+def frame_payload(schema_id: Column, payload: Column) -> Column:
+    """Bytes of a payload framed for a schema registry: a zero magic byte,
+    the schema id as 4 big-endian bytes, then the payload's UTF-8 bytes."""
+    return F.concat(F.unhex(F.lit("00")), F.unhex(F.lpad(F.hex(schema_id.cast("int")), 8, "0")),
+                    F.encode(payload, "UTF-8"))
+
+
+def unframe_payload(framed: Column) -> tuple[Column, Column]:
+    """(schema id, payload text) of framed bytes; null id when the magic byte is not zero."""
+    magic_ok = F.hex(F.substring(framed, 1, 1)) == "00"
+    schema_id = F.when(magic_ok, F.conv(F.hex(F.substring(framed, 2, 4)), 16, 10).cast("long"))
+    return schema_id, F.when(magic_ok, F.decode(F.substring(framed, 6, 1 << 30), "UTF-8"))

@@ -26,6 +26,12 @@ def land_review_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/reviews")
 
 
+def quarantined_review_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest fetches of pager bodies that cannot be read, with the reason."""
+    fetches = PG.latest_fetches(read_table(spark, folder, "review_pages"))
+    return fetches.where(F.col("reason").isNotNull()).select("course_id", "page", "fetched_at", "reason")
+
+
 def review_backfill_order(spark: SparkSession, folder: str) -> DataFrame:
     """Replay order of each course's landed reviews: last page first, then creation time."""
     reviews = PG.page_reviews(PG.latest_fetches(read_table(spark, folder, "review_pages")))

@@ -9,7 +9,6 @@ repeated runs never touch each other's files.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,8 +66,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared root."""
-    path = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder name for one run of ``job`` under the shared root.
+
+    Nothing is created here: Spark creates folders as it writes outputs and
+    checkpoints, on whatever file system the root names.
+    """
+    return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -7,8 +7,6 @@ the same position, so :func:`log_records` keeps one row per position.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +35,20 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    local = path.removeprefix("file:")
-    if os.path.isfile(local):
+    if _is_file(spark, path):
+        # A streaming source reads folders: read the table's folder, this file only.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """The path names a file (on any Hadoop-supported file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def log_records(df: DataFrame) -> DataFrame:
     """One row per log position: copies delivered twice are dropped.
 

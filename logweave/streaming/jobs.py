@@ -35,7 +35,7 @@ from ..operators.stateful import (ADMISSION_OUTPUT, ADMISSION_STATE, AS_OF_OUTPU
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
 from ..sources.tables import POSITION, stream_table
-from .runner import DEFAULT_LATENESS, drop_redelivered, run_available
+from .runner import DEFAULT_LATENESS, drop_redelivered, maintain_aggregate, run_available
 
 RECENT_DAYS = 90
 WINDOW_DAYS = 91
@@ -47,14 +47,6 @@ def _work(spark: SparkSession, work: str | None, name: str) -> str:
     return work or run_folder(spark, name)
 
 
-def _upsert_each_batch(target: str, keys: list[str], finish=None, delete=None):
-    def apply(batch: DataFrame, epoch: int) -> None:
-        rows = finish(batch) if finish else batch
-        upsert_by_key(batch.sparkSession, rows, target, keys,
-                      delete=delete(rows) if delete else None, epoch=epoch)
-    return apply
-
-
 # -- word counts -------------------------------------------------------------
 
 def word_count_stream(spark: SparkSession, folder: str, work: str | None = None,
@@ -62,9 +54,7 @@ def word_count_stream(spark: SparkSession, folder: str, work: str | None = None,
     """Word counts kept current in a keyed table as text lines arrive."""
     work = _work(spark, work, "word-count-stream")
     counts = W.word_count(stream_table(spark, folder, "text_lines", files_per_trigger))
-    apply = _upsert_each_batch(f"{work}/table", ["word"])
-    run_available(lambda: counts.writeStream.outputMode("update").foreachBatch(apply),
-                  f"{work}/checkpoint", "word_count_stream")
+    maintain_aggregate(counts, ["word"], f"{work}/table", f"{work}/checkpoint", "word_count_stream")
     return read_keyed_table(spark, f"{work}/table").select("word", "occurrences")
 
 
@@ -86,9 +76,8 @@ def balance_table_exactly_once(spark: SparkSession, folder: str, work: str | Non
     def finish(batch: DataFrame) -> DataFrame:
         return batch.withColumn("time", at_least_epoch(F.col("time")))
 
-    apply = _upsert_each_batch(f"{work}/table", ["key"], finish)
-    run_available(lambda: balances.writeStream.outputMode("update").foreachBatch(apply),
-                  f"{work}/checkpoint", "balance_stream")
+    maintain_aggregate(balances, ["key"], f"{work}/table", f"{work}/checkpoint", "balance_stream",
+                       finish=finish)
     bad = T.quarantined(parsed).select("log_partition", "log_offset", "key", "value", "reason")
     run_available(lambda: bad.writeStream.format("parquet").option("path", f"{work}/quarantine"),
                   f"{work}/checkpoint-quarantine", "balance_quarantine")
@@ -113,9 +102,7 @@ def course_stats_stream(spark: SparkSession, folder: str, work: str | None = Non
     records = drop_redelivered(_review_stream(spark, folder, files_per_trigger), POSITION,
                                lateness=lateness)
     stats = R.rating_stats(R.valid_reviews(records))
-    apply = _upsert_each_batch(f"{work}/table", ["course_id"])
-    run_available(lambda: stats.writeStream.outputMode("update").foreachBatch(apply),
-                  f"{work}/checkpoint", "course_stats_stream")
+    maintain_aggregate(stats, ["course_id"], f"{work}/table", f"{work}/checkpoint", "course_stats_stream")
     return read_keyed_table(spark, f"{work}/table").select(*STAT_COLUMNS)
 
 
@@ -318,10 +305,9 @@ def latest_profiles_stream(spark: SparkSession, folder: str, work: str | None =
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select("user_key", "last.value", "last.seq")
 
-    apply = _upsert_each_batch(f"{work}/table", ["user_key"], finish,
-                               delete=lambda rows: F.col("value").isNull())
-    run_available(lambda: latest.writeStream.outputMode("update").foreachBatch(apply),
-                  f"{work}/checkpoint", "latest_profiles_stream")
+    maintain_aggregate(latest, ["user_key"], f"{work}/table", f"{work}/checkpoint",
+                       "latest_profiles_stream", finish=finish,
+                       delete=lambda rows: F.col("value").isNull())
     return read_keyed_table(spark, f"{work}/table").select("user_key", "value", "seq")
 
 
@@ -412,9 +398,8 @@ def review_pipeline_stream(spark: SparkSession, folder: str, work: str | None =
         F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"),
         "rating", "created", "route")
     all_time = R.rating_stats(flat.where(F.col("route") == "valid"))
-    run_available(lambda: all_time.writeStream.outputMode("update").foreachBatch(
-        _upsert_each_batch(f"{work}/all_time", ["course_id"])),
-        f"{work}/checkpoints/all_time", "review_all_time")
+    maintain_aggregate(all_time, ["course_id"], f"{work}/all_time", f"{work}/checkpoints/all_time",
+                       "review_all_time")
 
     end = R.window_end_after(as_of)
     start = end - timedelta(days=WINDOW_DAYS)

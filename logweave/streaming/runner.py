@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.sinks import upsert_by_key
+
 # How far behind the newest log time a record (or a copy of one) may arrive.
 DEFAULT_LATENESS = "7 days"
 
@@ -38,3 +40,25 @@ def run_available(writer_builder: Callable[[], object], checkpoint: str, name: s
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def maintain_aggregate(aggregated: DataFrame, keys: list[str], target: str, checkpoint: str,
+                       name: str, finish: Callable[[DataFrame], DataFrame] | None = None,
+                       delete: Callable[[DataFrame], object] | None = None) -> None:
+    """Keep a keyed table current from a streaming aggregate.
+
+    Spark's state store holds the running aggregate; each micro-batch emits
+    the keys it changed (update mode), and their absolute values replace the
+    stored rows under the batch id.  Progress and state live in
+    ``checkpoint``, so after a stop or a failure every input takes effect
+    exactly once.  ``finish`` shapes the emitted rows; ``delete`` marks rows
+    whose key is to be removed.
+    """
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        rows = finish(batch) if finish else batch
+        upsert_by_key(batch.sparkSession, rows, target, keys,
+                      delete=delete(rows) if delete else None, epoch=epoch)
+
+    run_available(lambda: aggregated.writeStream.outputMode("update").foreachBatch(apply),
+                  checkpoint, name)

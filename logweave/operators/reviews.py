@@ -131,7 +131,6 @@ def running_rating_stats(df: DataFrame, slice_micros: int = HOUR_MICROS) -> Data
     ] + [Agg(c, "sum", bucket_flag(F.col("rating"), c).cast("long")) for c in BUCKET_COLUMNS]
     bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(slice_micros)).cast("long")
     run = running_aggregates(df, ["course_id"], order_cols(), bucket, aggs)
-    # A sum of nulls only (no numeric rating yet) stays null, like the snapshot.
     run = run.withColumn("course_title", F.col("__title.t")).drop("__title")
     return _finish_stats(run, ["review_id", "log_partition", "log_offset"])
 

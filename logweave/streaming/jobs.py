@@ -128,9 +128,12 @@ def _admissions(spark: SparkSession, folder: str, files_per_trigger: int | None,
     reviews = _review_stream(spark, folder, files_per_trigger)
     eligible = R.is_recent_on_arrival(F.col("created"), F.col("ingest_ts"), RECENT_DAYS)
     expires = F.floor((F.unix_micros("created") + F.lit(RECENT_DAYS * MICROS_PER_DAY)) / 1000)
-    staged = (reviews.select("review_id", F.lit("admit").alias("kind"), "log_partition", "log_offset",
+    # A record too old on arrival can never be admitted, so only recent ones
+    # reach the keyed state (a later recent copy of the same id still does).
+    staged = (reviews.where(F.coalesce(eligible, F.lit(False)))
+                     .select("review_id", F.lit("admit").alias("kind"), "log_partition", "log_offset",
                              "ingest_ts", "course_id", "course_title", "rating", "created")
-                     .withColumn("eligible", F.coalesce(eligible, F.lit(False)))
+                     .withColumn("eligible", F.lit(True))
                      .withColumn("expires_ms", expires.cast("long"))
                      .withWatermark("ingest_ts", lateness))
     return transform_by_key(staged, ["review_id"], admission_processor(retract=retract),

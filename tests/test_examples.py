@@ -28,20 +28,20 @@ def utc(value):
 
 def test_word_tokens_follow_regex_split_rules(spark):
     cases = [(" a b!", ["", "a", "b"]), ("", [""]), ("!!", []), ("café x", ["caf", "x"]),
-             ("KAFKA kafka", ["kafka", "kafka"]), ("snake_case9 ok.", ["snake_case9", "ok"])]
+             ("RIVER river", ["river", "river"]), ("snake_case9 ok.", ["snake_case9", "ok"])]
     df = spark.createDataFrame([(c,) for c, _ in cases], "v string")
     got = [r[0] for r in df.select(word_tokens(F.col("v"))).collect()]
     assert got == [w for _, w in cases]
 
 
-def test_running_word_count_matches_the_streams_example(spark):
+def test_running_word_count_counts_each_occurrence_in_order(spark):
     lines = spark.createDataFrame(
-        [(0, "testing Kafka Streams"), (1, "testing Kafka again"), (2, "")],
+        [(0, "reading River Stones"), (1, "reading River again"), (2, "")],
         "log_offset long, value string")
     rows = W.running_word_count(lines).orderBy("log_offset", "position").collect()
     assert [(r.word, r["count"]) for r in rows] == [
-        ("testing", 1), ("kafka", 1), ("streams", 1), ("testing", 2), ("kafka", 2), ("again", 1), ("", 1)]
-    again = spark.createDataFrame([(0, "KAFKA kafka Kafka")], "log_offset long, value string")
+        ("reading", 1), ("river", 1), ("stones", 1), ("reading", 2), ("river", 2), ("again", 1), ("", 1)]
+    again = spark.createDataFrame([(0, "RIVER river River")], "log_offset long, value string")
     assert [r["count"] for r in W.running_word_count(again).orderBy("position").collect()] == [1, 2, 3]
 
 

@@ -32,29 +32,36 @@ def parse_posts(df: DataFrame, value: str = "value") -> DataFrame:
     return df.withColumn("__v", J.parse(F.col(value))).withColumn("kind", kind)
 
 
-def status_fields(parsed: Column) -> list[Column]:
-    return [
-        J.get(parsed, "$.id", "bigint").alias("id"),
-        J.get(parsed, "$.id_str", "string").alias("id_str"),
-        parse_post_time(J.get(parsed, "$.created_at", "string")).alias("created_at"),
-        J.get(parsed, "$.text", "string").alias("text"),
-        J.get(parsed, "$.lang", "string").alias("lang"),
-        J.get(parsed, "$.is_retweet", "boolean").alias("is_retweet"),
-        J.integral(parsed, "$.user.id").alias("user_id"),
-        J.integral(parsed, "$.user.followers_count").alias("followers_count"),
-        J.integral(parsed, "$.user.friends_count").alias("friends_count"),
-    ]
-
-
-def latest_statuses(parsed: DataFrame) -> DataFrame:
-    """One typed row per status id, from its last record in log order."""
+def status_fields(parsed: Column) -> dict[str, Column]:
+    """Typed status fields read from the parsed post, by output name."""
+    return {
+        "id": J.get(parsed, "$.id", "bigint"),
+        "id_str": J.get(parsed, "$.id_str", "string"),
+        "created_at": parse_post_time(J.get(parsed, "$.created_at", "string")),
+        "text": J.get(parsed, "$.text", "string"),
+        "lang": J.get(parsed, "$.lang", "string"),
+        "is_retweet": J.get(parsed, "$.is_retweet", "boolean"),
+        "user_id": J.integral(parsed, "$.user.id"),
+        "followers_count": J.integral(parsed, "$.user.followers_count"),
+        "friends_count": J.integral(parsed, "$.user.friends_count"),
+        "has_user": J.present(parsed, "$.user"),
+    }
+
+
+def latest_statuses(parsed: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One typed row per status id, from its last record in log order.
+
+    ``fields`` names the status fields to keep (all when omitted); only they
+    travel through the aggregate, since Spark does not prune the fields of a
+    struct built inside an aggregate.
+    """
+    typed = status_fields(F.col("__v"))
+    kept = [name for name in typed if name != "id" and (fields is None or name in fields)]
     statuses = parsed.where(F.col("kind") == "status").select(
-        *LOG_ORDER, *status_fields(F.col("__v")),
-        J.present(F.col("__v"), "$.user").alias("has_user"), F.col("value"))
-    fields = [c for c in statuses.columns if c not in ("id", *LOG_ORDER)]
+        *LOG_ORDER, typed["id"].alias("id"), *[typed[name].alias(name) for name in kept])
     last = statuses.groupBy("id").agg(
-        F.max_by(F.struct(*fields), F.struct(*LOG_ORDER)).alias("__last"))
-    return last.select("id", *[F.col(f"__last.{c}").alias(c) for c in fields])
+        F.max_by(F.struct(*kept), F.struct(*LOG_ORDER)).alias("__last"))
+    return last.select("id", *[F.col(f"__last.{c}").alias(c) for c in kept])
 
 
 def deletion_notices(parsed: DataFrame) -> DataFrame:

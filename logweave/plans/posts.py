@@ -28,7 +28,7 @@ def ingest_statuses(spark: SparkSession, folder: str) -> DataFrame:
     unreadable records are written to their own tables beside them."""
     parsed = _parsed(spark, folder).persist()
     base = run_folder(spark, "statuses")
-    P.latest_statuses(parsed).select(*STATUS_COLUMNS).write.parquet(f"{base}/statuses")
+    P.latest_statuses(parsed, STATUS_COLUMNS).select(*STATUS_COLUMNS).write.parquet(f"{base}/statuses")
     P.deletion_notices(parsed).write.parquet(f"{base}/deletions")
     P.unreadable(parsed).write.parquet(f"{base}/quarantine")
     parsed.unpersist()
@@ -48,21 +48,21 @@ def posts_high_followers(spark: SparkSession, folder: str, minimum: int = 10_000
 
 def posts_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Statuses mentioning a tracked term as a whole word, any case and language."""
-    statuses = P.latest_statuses(_parsed(spark, folder))
+    statuses = P.latest_statuses(_parsed(spark, folder), ["lang", "text"])
     matched = statuses.select("id", "lang", P.matching_terms(F.col("text")).alias("matched_terms"))
     return matched.where(F.size("matched_terms") > 0)
 
 
 def posts_high_friends(spark: SparkSession, folder: str, minimum: int = 500) -> DataFrame:
     """Statuses whose author follows more than ``minimum`` accounts."""
-    statuses = P.latest_statuses(_parsed(spark, folder))
+    statuses = P.latest_statuses(_parsed(spark, folder), ["has_user", "friends_count"])
     return statuses.where(F.col("has_user") & (F.col("friends_count") > minimum)) \
                    .select("id", "friends_count")
 
 
 def posts_retweets(spark: SparkSession, folder: str) -> DataFrame:
     """Statuses that are retweets."""
-    statuses = P.latest_statuses(_parsed(spark, folder))
+    statuses = P.latest_statuses(_parsed(spark, folder), ["is_retweet", "text"])
     return statuses.where(F.col("is_retweet")).select("id", "text")
 
 

@@ -154,33 +154,3 @@ def as_of_processor() -> Callable:
             yield pd.DataFrame(out, columns=["seq", "user_key", "purchase", "profile", "matched"])
 
     return process
-
-
-# -- event time carried forward along a log partition ------------------------
-
-EVENT_TIME_STATE = "last_usable timestamp"
-
-
-def event_time_processor(as_of, columns: list[str]) -> Callable:
-    """Per log partition: ``event_time`` is ``created`` when it is set and not
-    before the epoch, else the last such time earlier in the partition (kept
-    in state across micro-batches), else ``as_of``.  Vectorised over the
-    batch's rows of the partition, in offset order.
-    """
-    fallback = pd.Timestamp(as_of).tz_convert(None) if pd.Timestamp(as_of).tzinfo else pd.Timestamp(as_of)
-
-    def process(key, batches, state):
-        rows = _rows(batches, ["log_offset"])
-        if rows.empty:
-            return
-        usable = rows["created"].where(rows["usable"])
-        carried = usable.ffill()
-        if state.exists:
-            carried = carried.fillna(state.get[0])
-        last = carried.dropna()
-        if len(last):
-            state.update((last.iloc[-1],))
-        rows = rows.assign(event_time=carried.fillna(fallback))
-        yield rows[columns + ["event_time"]]
-
-    return process

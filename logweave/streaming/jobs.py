@@ -29,9 +29,8 @@ from ..operators import transactions as T
 from ..operators import words as W
 from ..operators.sinks import read_keyed_table, table_exists, upsert_by_key
 from ..operators.stateful import (ADMISSION_OUTPUT, ADMISSION_STATE, AS_OF_OUTPUT, AS_OF_STATE,
-                                  DELTA_OUTPUT, DELTA_STATE, EVENT_TIME_STATE, admission_processor,
-                                  as_of_processor, event_time_processor, transform_by_key,
-                                  value_change_processor)
+                                  DELTA_OUTPUT, DELTA_STATE, admission_processor, as_of_processor,
+                                  transform_by_key, value_change_processor)
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
 from ..sources.tables import POSITION, stream_table
@@ -232,10 +231,28 @@ def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | N
     return _stats_table(spark, f"{work}/table")
 
 
-_REVIEW_COLUMNS = ["review_id", "log_partition", "log_offset", "ingest_ts", "course_id", "course_title",
-                   "rating", "created", "route"]
-_TIMED_SCHEMA = ("review_id long, log_partition int, log_offset long, ingest_ts timestamp, course_id long, "
-                 "course_title string, rating string, created timestamp, route string, event_time timestamp")
+def _timed_batches(carry_table: str, as_of: datetime, then):
+    """foreachBatch step: give a batch's records their event time, seeded by
+    each log partition's last usable time from earlier batches, run ``then``
+    on the timed rows, and only then store the new per-partition times.
+
+    A replayed batch reads the same seed (the new times are written after
+    the batch's results), and both writes skip an already-applied batch id.
+    """
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        carry = read_keyed_table(spark, carry_table) if table_exists(spark, carry_table) else None
+        timed = R.assign_event_time(batch, as_of, carry_in=carry)
+        then(timed, epoch)
+        latest = R.last_usable_times(batch)
+        if carry is not None:
+            latest = latest.unionByName(carry).groupBy("log_partition").agg(
+                F.max_by("last_usable", "log_offset").alias("last_usable"),
+                F.max("log_offset").alias("log_offset"))
+        upsert_by_key(spark, latest, carry_table, ["log_partition"], epoch=epoch)
+
+    return apply
 
 
 def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | None = None,
@@ -244,11 +261,12 @@ def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | No
     """91-day hopping-window course statistics advancing daily, updated as
     reviews arrive.
 
-    Event time is ``created``, carried forward per log partition by keyed
-    state when unusable (see :func:`event_time_processor`).  Each batch's
-    valid records are expanded into the windows holding them and added to a
-    table keyed by (course, window start); no window state is held in
-    memory, so late records of any age still land in their windows.
+    Event time is ``created``, carried forward per log partition when
+    unusable, across batches through a small table of each partition's last
+    usable time.  Each batch's valid records are expanded into the windows
+    holding them and added to a table keyed by (course, window start); no
+    window state is held in memory, so late records of any age still land
+    in their windows.
     """
     work = _work(spark, work, "hopping-stream")
     feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION,
@@ -257,10 +275,6 @@ def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | No
         "review_id", "log_partition", "log_offset", "ingest_ts",
         F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"),
         "rating", "created", "route")
-    timed = transform_by_key(flat.withColumn("usable", is_usable_time(F.col("created"))),
-                             ["log_partition"], event_time_processor(as_of, _REVIEW_COLUMNS),
-                             _TIMED_SCHEMA, EVENT_TIME_STATE)
-    valid = timed.where(F.col("route") == "valid")
 
     def windows_of(batch: DataFrame) -> DataFrame:
         day = day_number(F.col("event_time"))
@@ -268,7 +282,12 @@ def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | No
         return starts.withColumn("window_start", day_start(F.col("__day"))).drop("__day")
 
     merge = _merge_stat_deltas(f"{work}/table", keys=["course_id", "window_start"], prepare=windows_of)
-    run_available(lambda: valid.writeStream.outputMode("append").foreachBatch(merge),
+
+    def add_windows(timed: DataFrame, epoch: int) -> None:
+        merge(timed.where(F.col("route") == "valid"), epoch)
+
+    step = _timed_batches(f"{work}/event_time", as_of, add_windows)
+    run_available(lambda: flat.writeStream.outputMode("append").foreachBatch(step),
                   f"{work}/checkpoint", "course_stats_hopping_stream")
     table = read_keyed_table(spark, f"{work}/table")
     count = F.col("count_reviews")
@@ -406,13 +425,16 @@ def review_pipeline_stream(spark: SparkSession, folder: str, work: str | None =
 
     end = R.window_end_after(as_of)
     start = end - timedelta(days=WINDOW_DAYS)
-    timed = transform_by_key(flat.withColumn("usable", is_usable_time(F.col("created"))),
-                             ["log_partition"], event_time_processor(as_of, _REVIEW_COLUMNS),
-                             _TIMED_SCHEMA, EVENT_TIME_STATE)
-    recent = timed.where((F.col("route") == "valid") & (F.col("event_time") >= instant(start))
-                         & (F.col("event_time") < instant(end)))
-    run_available(lambda: recent.writeStream.outputMode("append").foreachBatch(
-        _merge_stat_deltas(f"{work}/recent")), f"{work}/checkpoints/recent", "review_recent")
+    merge_recent = _merge_stat_deltas(f"{work}/recent")
+
+    def add_recent(timed: DataFrame, epoch: int) -> None:
+        inside = timed.where((F.col("route") == "valid") & (F.col("event_time") >= instant(start))
+                             & (F.col("event_time") < instant(end)))
+        merge_recent(inside, epoch)
+
+    step = _timed_batches(f"{work}/event_time", as_of, add_recent)
+    run_available(lambda: flat.writeStream.outputMode("append").foreachBatch(step),
+                  f"{work}/checkpoints/recent", "review_recent")
 
     scoped = [_stats_table(spark, f"{work}/{scope}").withColumn("scope", F.lit(scope))
               for scope in ("all_time", "recent") if table_exists(spark, f"{work}/{scope}")]

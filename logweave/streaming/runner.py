@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.sinks import upsert_by_key
@@ -31,12 +31,26 @@ def drop_redelivered(stream: DataFrame, position: list[str], time_col: str = "in
     return stream.withWatermark(time_col, lateness).dropDuplicatesWithinWatermark(position)
 
 
-def run_available(writer_builder: Callable[[], object], checkpoint: str, name: str) -> None:
+def run_available(writer_builder: Callable[[], object], checkpoint: str, name: str,
+                  state_partitions: int | None = None) -> None:
     """Start ``writer_builder()`` (a DataStreamWriter) with the given
-    checkpoint, process all available input, and wait for it to stop."""
-    writer = writer_builder()
-    query: StreamingQuery = (writer.option("checkpointLocation", checkpoint)
-                             .queryName(name).trigger(availableNow=True).start())
+    checkpoint, process all available input, and wait for it to stop.
+
+    A new query fixes its number of state partitions when it first starts
+    (later runs take it from the checkpoint).  It defaults to the cluster's
+    default parallelism -- one state partition per core -- rather than the
+    session's shuffle partition count, which is often sized for batch joins.
+    """
+    spark = SparkSession.getActiveSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        writer = writer_builder()
+        query: StreamingQuery = (writer.option("checkpointLocation", checkpoint)
+                                 .queryName(name).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

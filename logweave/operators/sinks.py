@@ -142,7 +142,10 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
         else:
             merged = staged
         attempt = f"{target}/v={version:09d}-{uuid.uuid4().hex[:8]}"
-        merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(attempt)
+        # One writer per bucket: each bucket of the version is one file, not
+        # one file per upstream task.
+        (merged.repartition(BUCKET).write.partitionBy(BUCKET)
+               .mode("errorifexists").parquet(attempt))
         return version
     finally:
         staged.unpersist()

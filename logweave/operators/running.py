@@ -113,7 +113,9 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
         *[_summary(a.kind, F.col(f"__in_{a.name}"), order_struct).alias(f"__seg_{a.name}")
           for a in aggs])
     # The summary has one row per (key, segment), so this window stays small
-    # even for a key that holds much of the log.
+    # even for a key that holds much of the log.  Without keys (a global
+    # sequence) it is the only window without a partition, and it runs over
+    # the per-slice summary, never over the records.
     w_prev = (Window.partitionBy(*keys) if keys else Window).orderBy(_BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(

@@ -65,3 +65,19 @@ def test_fold_can_emit_each_step(spark):
                       finish=lambda k, s: {"k": k, "total": s}, schema="k string, total long",
                       emit_each=True)
     assert sorted(map(tuple, out.collect())) == [("a", 5), ("a", 12), ("b", 1)]
+
+
+def test_batch_jobs_evaluate_no_python(spark, small):
+    from logweave.plans import choices, customers, issues, landing, posts, profiles, words
+    jobs = [reviews.course_stats_all_time, reviews.course_stats_hopping_windows,
+            reviews.course_stats_running, reviews.course_stats_trailing_exact,
+            reviews.assign_review_event_time, transactions.account_balances,
+            transactions.balance_changelog, choices.colour_count_changelog,
+            choices.colour_counts_latest, profiles.enrich_purchases_as_of,
+            profiles.enrich_purchases_left, words.word_count_changelog, posts.posts_by_keywords,
+            issues.normalize_issues, landing.review_backfill_order,
+            landing.ingest_produce_requests, customers.validate_customer_payloads,
+            customers.normalize_nested_customers]
+    for job in jobs:
+        plan = _plan(job(spark, small))
+        assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, job.__name__

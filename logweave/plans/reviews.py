@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ratings import STAT_COLUMNS
@@ -34,19 +34,29 @@ def course_stats_all_time(spark: SparkSession, folder: str) -> DataFrame:
     return R.rating_stats(R.valid_reviews(_records(spark, folder)))
 
 
+def write_split(spark: SparkSession, records: DataFrame, out: str) -> dict[str, int]:
+    """Write routed records under ``out/records`` (one folder per route, all
+    fields) and the per-route record counts, observed during that write,
+    under ``out/route_counts``; returns the counts."""
+    counts = Observation("route_counts")
+    counted = R.with_route(records).observe(
+        counts, F.count_if(F.col("route") == "valid").alias("valid"),
+        F.count_if(F.col("route") == "fraud").alias("fraud"))
+    counted.write.partitionBy("route").parquet(f"{out}/records")
+    report = {route: int(counts.get[route]) for route in ("valid", "fraud")}
+    spark.createDataFrame(list(report.items()), "route string, records long") \
+         .write.parquet(f"{out}/route_counts")
+    return report
+
+
 def split_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Route each review record to 'valid' or 'fraud' by the 5% hash rule,
-    write both record sets with all fields, and report counts per route.
+    write both record sets with all fields and a report of counts per route.
 
     Returns review_id, position and route, read back from the written tables.
     """
-    feed = log_records(read_table(spark, folder, "review_feed"))
-    routed = R.with_route(feed)
-    counted = routed.observe("route_counts",
-                             F.count_if(F.col("route") == "valid").alias("valid"),
-                             F.count_if(F.col("route") == "fraud").alias("fraud"))
     out = run_folder(spark, "review-split")
-    counted.write.partitionBy("route").parquet(f"{out}/records")
+    write_split(spark, log_records(read_table(spark, folder, "review_feed")), out)
     back = spark.read.parquet(f"{out}/records")
     return back.select("review_id", "log_partition", "log_offset", "route")
 

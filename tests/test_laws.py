@@ -82,3 +82,12 @@ def test_wrapped_lines_parse_to_the_exact_envelope(spark, small):
     for r in wrapped:
         assert json.loads(r.json) == {"schema": {"type": "string", "optional": False},
                                       "payload": lines[r.log_offset]}
+
+
+def test_split_report_counts_match_the_written_records(spark, small, scratch):
+    from logweave.sources.tables import log_records, read_table
+    report = reviews.write_split(spark, log_records(read_table(spark, small, "review_feed")), scratch)
+    written = spark.read.parquet(f"{scratch}/records").groupBy("route").count().collect()
+    assert report == {r.route: r["count"] for r in written}
+    stored = {r.route: r.records for r in spark.read.parquet(f"{scratch}/route_counts").collect()}
+    assert stored == report

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import balanced_mix as mixing
-from logweave.llm import jaccard_join, quality_rules, shuffled_shards, token_counts
+from logweave.llm import decontaminate, jaccard_join, ordinal_quality, personal_data, perspectives, quality_rules, secret_scan, shuffled_shards, token_counts
+from logweave.llm.spans import joined
 from logweave.sources.tables import read_table
 
 
@@ -41,3 +42,40 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their 4-word shingles."""
     linked = jaccard_join.link_documents(read_table(spark, folder, "documents"), words=4, percent=85)
     return linked.select("doc_id", "n_shingles", "component_id", "set_id")
+
+
+def _span_digest(found: DataFrame, kinds: list[str]) -> DataFrame:
+    return found.select(
+        "doc_id", *(F.size(F.array_remove(F.transform("base", lambda s: s["kind"] == F.lit(kind)), False)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return _span_digest(found, personal_data.KINDS)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
+    return _span_digest(found, ["assign", "access", "hex"])
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text for each of its speakers."""
+    return perspectives.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade all documents: 0 for toxic, 1 for poor, 2 for good text, learnt from the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").select(
+        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade"))
+    return ordinal_quality.grade_documents(docs, ordinal_quality.train(docs, labels))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return decontaminate.contaminated_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

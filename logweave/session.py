@@ -9,6 +9,7 @@ repeated runs never touch each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_root(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs must not fall back to a
-    machine-local folder, which executors on other hosts could not see.
+    A local session without one gets a new folder of its own.  On a cluster
+    this raises instead: executors on other hosts can't see a local folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage for job outputs")

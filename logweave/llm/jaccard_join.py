@@ -27,6 +27,7 @@ from logweave.llm.wordarrays import Words, mix, shingle_sets, slices
 
 COUNT_BITS = 20  # a table of 2**20 counts, 8 MB
 ORDERS = 3
+PROFILE = 128
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
@@ -99,13 +100,15 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
             offsets = np.cumsum([0, *map(len, first)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first)))],
-                ["doc_id", "n_shingles", "set_id", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first))),
+                 pa.array([np.bincount((s & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE) for s in sets], pa.list_(pa.int32()))],
+                ["doc_id", "n_shingles", "set_id", "prefix", "profile"])
 
-    described = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>"), "shingle-prefixes")
+    described = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>, profile array<int>"), "shingle-prefixes")
     members = described.select("doc_id", "n_shingles", "set_id")
     # One row per different set; the prefix of any of its documents is the same.
-    nodes = described.where("set_id is not null").groupBy("set_id", "n_shingles").agg(F.first("prefix").alias("prefix"))
+    nodes = stored(described.where("set_id is not null").groupBy("set_id", "n_shingles").agg(
+        F.first("prefix").alias("prefix"), F.first("profile").alias("profile")), "shingle-sets")
     postings = nodes.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
     leader = F.min(F.struct((F.col("place") / F.col("n_shingles")).alias("depth"), "set_id", "n_shingles", "place"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("n"), leader.alias("leader")).where("n > 1").drop("n")
@@ -120,7 +123,7 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     to_leader = postings.where(F.col("set_id") != F.col("leader.set_id")).where(
         may_link("n_shingles", "place", "leader.n_shingles", "leader.place")).select(
         F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).distinct()
-    found = verified_links(docs, to_leader, level, words, percent)
+    found = verified_links(docs, nodes, to_leader, level, words, percent)
     groups = connected_components(found)
 
     # What is left: documents with a common shingle that no leader has brought together.
@@ -133,7 +136,7 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
                      & (F.col("group_a") != F.col("group_b"))
                      & may_link("n_shingles_a", "place_a", "n_shingles_b", "place_b")).select(
         F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
-    groups = connected_components(found.union(verified_links(docs, rest, level, words, percent)))
+    groups = connected_components(found.union(verified_links(docs, nodes, rest, level, words, percent)))
 
     labelled = members.join(groups, F.col("set_id") == F.col("node"), "left").withColumn(
         "group", F.coalesce("component", "set_id"))
@@ -143,11 +146,19 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, level, words: int, percent: int) -> DataFrame:
+def verified_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, level, words: int, percent: int) -> DataFrame:
     """The pairs of set ids (a, b) whose sets are alike.
 
-    Sets are built again from the texts, for the documents in the pairs only.
+    ``nodes`` has the profile of each set: how many of its shingles fall in each
+    of a few hash classes.  Two sets can't share more than the smaller count of
+    each class, which settles most pairs.  For the others, sets are built again
+    from the texts of their documents only.
     """
+    profiles = nodes.select("set_id", "n_shingles", "profile")
+    for side in "ab":
+        pairs = pairs.join(profiles.select(*(F.col(c).alias(f"{c}_{side}") for c in profiles.columns)), F.col(side) == F.col(f"set_id_{side}"))
+    most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+    pairs = pairs.where((100 + percent) * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b")
     pairs = stored(pairs, "candidate-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
     # A table of fixed size keeps most other documents from being built; the joins below are exact.

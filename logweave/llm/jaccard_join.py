@@ -25,9 +25,9 @@ from logweave.llm.components import connected_components
 from logweave.llm.stored import stored
 from logweave.llm.wordarrays import Words, mix, shingle_sets, slices
 
-COUNT_BITS = 20  # a table of 2**20 counts, 8 MB
+COUNT_BITS = 22  # a table of 2**22 counts, 32 MB
 ORDERS = 3
-PROFILE = 128
+PROFILE, MOST = 128, 32_767
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
@@ -39,16 +39,19 @@ def count_by_cell(rows: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray
     part = 1 << 14
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        total = np.zeros(1 << COUNT_BITS, np.int32)
         for batch in batches:
-            total += np.bincount(_cells(values(batch)), minlength=len(total))
+            cells, found = np.unique(_cells(values(batch)), return_counts=True)
+            total[cells] += found.astype(np.int32)
         parts = total.reshape(-1, part)
         used = np.flatnonzero(parts.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in group.column("counts"))
+        total = np.zeros(part, np.int64)
+        for counts in group.column("counts"):
+            total += np.frombuffer(counts.as_py(), np.int32)
         return pa.table({"part": group.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema, table = "part int, counts binary", np.zeros(1 << COUNT_BITS, np.int64)
@@ -89,7 +92,7 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
 
     counts = count_by_cell(docs, shingles)
     mean = max(1.0, float(counts.mean()))
-    level = spark.sparkContext.broadcast(np.log2(np.maximum(counts / mean, 1.0)).astype(np.uint8))
+    level = spark.sparkContext.broadcast((4 * np.log2(np.maximum(counts / mean, 1.0))).astype(np.uint8))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every document's set size and id, and its prefix in the first order."""
@@ -101,10 +104,10 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first))),
-                 pa.array([np.bincount((s & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE) for s in sets], pa.list_(pa.int32()))],
+                 pa.array([np.bincount((s & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE).clip(max=MOST) for s in sets], pa.list_(pa.int16()))],
                 ["doc_id", "n_shingles", "set_id", "prefix", "profile"])
 
-    described = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>, profile array<int>"), "shingle-prefixes")
+    described = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>, profile array<smallint>"), "shingle-prefixes")
     members = described.select("doc_id", "n_shingles", "set_id")
     # One row per different set; the prefix of any of its documents is the same.
     nodes = stored(described.where("set_id is not null").groupBy("set_id", "n_shingles").agg(
@@ -158,7 +161,8 @@ def verified_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, level, w
     for side in "ab":
         pairs = pairs.join(profiles.select(*(F.col(c).alias(f"{c}_{side}") for c in profiles.columns)), F.col(side) == F.col(f"set_id_{side}"))
     most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
-    pairs = pairs.where((100 + percent) * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b")
+    full = F.array_contains("profile_a", F.lit(MOST).cast("smallint"))  # a count that may be higher says nothing
+    pairs = pairs.where(full | ((100 + percent) * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))).select("a", "b")
     pairs = stored(pairs, "candidate-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
     # A table of fixed size keeps most other documents from being built; the joins below are exact.

@@ -57,7 +57,7 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -500, 500)))
 
 
-def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.05, shrink: float = 3e-5) -> GradeModel:
+def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.05, shrink: float = 1e-3) -> GradeModel:
     """Maximum likelihood by adaptive gradient steps over all given texts."""
     size, count = (1 << BITS) + 64, int(grades.max(initial=1)) + 1
     flat, lengths = np.concatenate(texts), np.array([len(t) for t in texts])

@@ -25,11 +25,11 @@ WINDOW = 8
 
 #: Ratio of each document, and the least distance of its limits from the quartiles.
 RATIOS = {
-    "word_length": ("_word_chars / _n_words", 1.5),
-    "symbol_share": ("_n_symbols / _n_words", 0.1),
-    "dup_line_share": ("_n_dup_lines / _n_lines", 0.6),
-    "repeat_share": ("_n_repeat_words / _n_words", 0.2),
-    "capital_share": ("_n_capitals / _word_chars", 0.2),
+    "word_length": ("try_divide(_word_chars, _n_words)", 1.5),
+    "symbol_share": ("try_divide(_n_symbols, _n_words)", 0.1),
+    "dup_line_share": ("try_divide(_n_dup_lines, _n_lines)", 0.6),
+    "repeat_share": ("try_divide(_n_repeat_words, _n_words)", 0.2),
+    "capital_share": ("try_divide(_n_capitals, _word_chars)", 0.2),
 }
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -107,7 +107,7 @@ def learn_limits(measured: DataFrame, spread: float = 6.0, enough: int = 200) ->
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in RATIOS)]
     by_group = stored(by_group, "quality-sketches")
     by_lang = by_group.groupBy("lang").agg(*merged)
-    overall = by_group.agg(*merged)
+    overall = by_group.agg(*merged).where("n > 0")
 
     def quartiles(df: DataFrame, level: str) -> DataFrame:
         return df.select(*(c for c in ("lang", "source") if c in df.columns), F.struct("n", *(

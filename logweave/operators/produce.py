@@ -51,8 +51,8 @@ def record_rows(parsed: DataFrame) -> DataFrame:
     key_text = J.get(r, "$.key", "string")
     value_json = F.to_json(F.try_variant_get(r, "$.value", "variant"))
     binary = F.col("format") == "binary"
-    key = F.when(binary, F.unbase64(key_text).cast("string")).otherwise(key_text)
-    value = (F.when(binary, F.unbase64(J.get(r, "$.value", "string")).cast("string"))
+    key = F.when(binary, F.try_to_binary(key_text, F.lit("base64")).cast("string")).otherwise(key_text)
+    value = (F.when(binary, F.try_to_binary(J.get(r, "$.value", "string"), F.lit("base64")).cast("string"))
              .when(F.col("format") == "avro", untag_avro_unions(value_json))
              .otherwise(value_json))
     return items.select("request_id", F.col("position").cast("int"), "format",

@@ -95,61 +95,32 @@ def admission_processor(retract: bool = True) -> Callable:
     return process
 
 
-# -- latest value per key with retractions ---------------------------------
-
-DELTA_OUTPUT = "ingest_ts timestamp, log_partition int, log_offset long, sub int, value string, delta long"
-DELTA_STATE = "value string"
-
-
-def value_change_processor(order: list[str], value: str) -> Callable:
-    """Per key: for each row in order, -1 for the key's previous value (if
-    any) and +1 for the new one, also when it is unchanged."""
-
-    def process(key, batches, state):
-        rows = _rows(batches, order)
-        if rows.empty:
-            return
-        current = state.get[0] if state.exists else None
-        out = []
-        for r in rows.itertuples(index=False):
-            new = getattr(r, value)
-            if current is not None:
-                out.append((r.ingest_ts, r.log_partition, r.log_offset, 0, current, -1))
-            out.append((r.ingest_ts, r.log_partition, r.log_offset, 1, new, 1))
-            current = new
-        state.update((current,))
-        yield pd.DataFrame(out, columns=["ingest_ts", "log_partition", "log_offset", "sub", "value", "delta"])
-
-    return process
-
-
 # -- point-in-time enrichment ----------------------------------------------
 
 AS_OF_OUTPUT = "seq long, user_key string, purchase string, profile string, matched boolean"
-AS_OF_STATE = "profile string, last_purchase long"
+AS_OF_STATE = "profile string"
 
 
 def as_of_processor() -> Callable:
     """Per user: profile changes update the state (a null deletes it); each
     purchase is emitted once with the profile current at its arrival.
 
-    Rows carry ``seq``, ``is_change`` and ``value``; a purchase delivered
-    twice (same ``seq``) is emitted once.
+    Rows carry ``seq``, ``is_change`` and ``value``; copies of a purchase are
+    dropped before.  A purchase that arrives late gets the profile known then.
     """
 
     def process(key, batches, state):
         rows = _rows(batches, ["seq", "is_change"])
         if rows.empty:
             return
-        profile, last = state.get if state.exists else (None, -1)
+        profile = state.get[0] if state.exists else None
         out = []
         for r in rows.itertuples(index=False):
             if r.is_change:
                 profile = None if pd.isna(r.value) else r.value
-            elif r.seq > last:
+            else:
                 out.append((int(r.seq), key[0], r.value, profile, profile is not None))
-                last = int(r.seq)
-        state.update((profile, last))
+        state.update((profile,))
         if out:
             yield pd.DataFrame(out, columns=["seq", "user_key", "purchase", "profile", "matched"])
 

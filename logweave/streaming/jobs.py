@@ -29,8 +29,7 @@ from ..operators import transactions as T
 from ..operators import words as W
 from ..operators.sinks import read_keyed_table, table_exists, upsert_by_key
 from ..operators.stateful import (ADMISSION_OUTPUT, ADMISSION_STATE, AS_OF_OUTPUT, AS_OF_STATE,
-                                  DELTA_OUTPUT, DELTA_STATE, admission_processor, as_of_processor,
-                                  transform_by_key, value_change_processor)
+                                  admission_processor, as_of_processor, transform_by_key)
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
 from ..sources.tables import POSITION, stream_table
@@ -60,13 +59,12 @@ def word_count_stream(spark: SparkSession, folder: str, work: str | None = None,
 # -- account balances --------------------------------------------------------
 
 def balance_table_exactly_once(spark: SparkSession, folder: str, work: str | None = None,
-                               files_per_trigger: int | None = None,
-                               lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                               files_per_trigger: int | None = None) -> DataFrame:
     """Account balances kept current from the transaction stream; unreadable
     transactions go to a quarantine folder by a second query."""
     work = _work(spark, work, "balance-stream")
     records = drop_redelivered(stream_table(spark, folder, "txn_log", files_per_trigger),
-                               POSITION, lateness=lateness)
+                               POSITION)
     parsed = T.parse_transactions(records)
     balances = T.usable(parsed).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("balance"),
@@ -94,25 +92,22 @@ def _review_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
 
 
 def course_stats_stream(spark: SparkSession, folder: str, work: str | None = None,
-                        files_per_trigger: int | None = None,
-                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """All-time course statistics over valid reviews, kept current in a keyed table."""
     work = _work(spark, work, "course-stats-stream")
-    records = drop_redelivered(_review_stream(spark, folder, files_per_trigger), POSITION,
-                               lateness=lateness)
+    records = drop_redelivered(_review_stream(spark, folder, files_per_trigger), POSITION)
     stats = R.rating_stats(R.valid_reviews(records))
     maintain_aggregate(stats, ["course_id"], f"{work}/table", f"{work}/checkpoint", "course_stats_stream")
     return read_keyed_table(spark, f"{work}/table").select(*STAT_COLUMNS)
 
 
 def review_split_stream(spark: SparkSession, folder: str, work: str | None = None,
-                        files_per_trigger: int | None = None,
-                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Arriving review records routed to valid and fraud outputs (all fields),
     with per-route counts reported in each batch's progress."""
     work = _work(spark, work, "review-split-stream")
     feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger),
-                            POSITION, lateness=lateness)
+                            POSITION)
     routed = R.with_route(feed).observe(
         "route_counts", F.count_if(F.col("route") == "valid").alias("valid"),
         F.count_if(F.col("route") == "fraud").alias("fraud"))
@@ -123,7 +118,7 @@ def review_split_stream(spark: SparkSession, folder: str, work: str | None = Non
 
 
 def _admissions(spark: SparkSession, folder: str, files_per_trigger: int | None,
-                retract: bool, lateness: str) -> DataFrame:
+                lateness: str) -> DataFrame:
     reviews = _review_stream(spark, folder, files_per_trigger)
     eligible = R.is_recent_on_arrival(F.col("created"), F.col("ingest_ts"), RECENT_DAYS)
     expires = F.floor((F.unix_micros("created") + F.lit(RECENT_DAYS * MICROS_PER_DAY)) / 1000)
@@ -135,23 +130,25 @@ def _admissions(spark: SparkSession, folder: str, files_per_trigger: int | None,
                      .withColumn("eligible", F.lit(True))
                      .withColumn("expires_ms", expires.cast("long"))
                      .withWatermark("ingest_ts", lateness))
-    return transform_by_key(staged, ["review_id"], admission_processor(retract=retract),
+    return transform_by_key(staged, ["review_id"], admission_processor(),
                             ADMISSION_OUTPUT, ADMISSION_STATE, event_time_timers=True)
 
 
-def dedup_recent_reviews_stream(spark: SparkSession, folder: str, work: str | None = None,
-                                files_per_trigger: int | None = None,
-                                lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """First-copy-wins admission of reviews at most 90 days old on arrival.
+def _keep_admitted(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None,
+                   name: str) -> DataFrame:
+    """The table of admitted reviews, kept current: per id the first recent
+    record in log order.  An earlier record that arrives later takes its place."""
+    admitted = R.admit_recent(_review_stream(spark, folder, files_per_trigger), RECENT_DAYS)
+    maintain_aggregate(admitted, ["review_id"], f"{work}/admitted", f"{work}/checkpoint", name)
+    return read_keyed_table(spark, f"{work}/admitted")
 
-    An id is remembered only until the watermark passes ``created + 90
-    days``: by then every copy is too old to be admitted anyway.
-    """
+
+def dedup_recent_reviews_stream(spark: SparkSession, folder: str, work: str | None = None,
+                                files_per_trigger: int | None = None) -> DataFrame:
+    """First-copy-wins admission of reviews at most 90 days old on arrival."""
     work = _work(spark, work, "dedup-stream")
-    admitted = _admissions(spark, folder, files_per_trigger, retract=False, lateness=lateness)
-    run_available(lambda: admitted.writeStream.format("parquet").option("path", f"{work}/admitted"),
-                  f"{work}/checkpoint", "dedup_recent_reviews_stream")
-    return spark.read.parquet(f"{work}/admitted").select(
+    admitted = _keep_admitted(spark, folder, work, files_per_trigger, "dedup_recent_reviews_stream")
+    return admitted.select(
         "review_id", "log_partition", "log_offset", "course_id", "rating", "created", "ingest_ts")
 
 
@@ -162,7 +159,7 @@ def transform_reviews_by_key(spark: SparkSession, folder: str, work: str | None
     first recent copy, and a 'retract' row when its timer fires 90 days after
     creation (by the stream's watermark)."""
     work = _work(spark, work, "transform-by-key")
-    events = _admissions(spark, folder, files_per_trigger, retract=True, lateness=lateness)
+    events = _admissions(spark, folder, files_per_trigger, lateness)
     run_available(lambda: events.writeStream.format("parquet").option("path", f"{work}/events"),
                   f"{work}/checkpoint", "transform_by_key")
     return spark.read.parquet(f"{work}/events").select(
@@ -197,7 +194,7 @@ def _merge_stat_deltas(target: str, sign_col=None, keys: list[str] | None = None
                 F.col("d.title_order").isNotNull() & (F.col("d.title_order") > F.col("o.title_order")))
             merged = both.select(
                 *keys,
-                *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.col(f"d.{c}")).alias(c)
+                *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
                   for c in ["count_reviews", "sum_rating", *BUCKET_COLUMNS]],
                 F.greatest("o.last_review_time", "d.last_review_time").alias("last_review_time"),
                 F.when(newer_title, F.col("d.title_order")).otherwise(F.col("o.title_order")).alias("title_order"),
@@ -219,16 +216,18 @@ def _stats_table(spark: SparkSession, target: str) -> DataFrame:
 
 def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | None = None,
                                  files_per_trigger: int | None = None,
-                                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Trailing 90-day course statistics: each review admitted once, retracted
-    by its timer when it expires, per-course sums kept current."""
+                                 as_of: datetime | None = None) -> DataFrame:
+    """Trailing 90-day course statistics over the admitted reviews.
+
+    The stream keeps the admitted reviews; those that have expired at
+    ``as_of``, by default the newest log time admitted, no longer count.
+    """
     work = _work(spark, work, "trailing-stream")
-    events = _admissions(spark, folder, files_per_trigger, retract=True, lateness=lateness)
-    sign = F.when(F.col("kind") == "retract", F.lit(-1)).otherwise(F.lit(1))
-    merge = _merge_stat_deltas(f"{work}/table", sign)
-    run_available(lambda: events.writeStream.outputMode("append").foreachBatch(merge),
-                  f"{work}/checkpoint", "course_stats_trailing_stream")
-    return _stats_table(spark, f"{work}/table")
+    admitted = _keep_admitted(spark, folder, work, files_per_trigger, "course_stats_trailing_stream")
+    if as_of is None:
+        newest = admitted.agg(F.unix_micros(F.max("ingest_ts"))).first()[0] or 0
+        as_of = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest)
+    return R.trailing_rating_stats(admitted, as_of)
 
 
 def _timed_batches(carry_table: str, as_of: datetime, then):
@@ -256,8 +255,7 @@ def _timed_batches(carry_table: str, as_of: datetime, then):
 
 
 def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | None = None,
-                                files_per_trigger: int | None = None, as_of: datetime = AS_OF,
-                                lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                                files_per_trigger: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """91-day hopping-window course statistics advancing daily, updated as
     reviews arrive.
 
@@ -269,8 +267,7 @@ def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | No
     in their windows.
     """
     work = _work(spark, work, "hopping-stream")
-    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION,
-                            lateness=lateness)
+    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION)
     flat = R.with_route(feed).select(
         "review_id", "log_partition", "log_offset", "ingest_ts",
         F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"),
@@ -302,12 +299,10 @@ def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | No
 # -- posts -------------------------------------------------------------------
 
 def posts_high_followers_stream(spark: SparkSession, folder: str, work: str | None = None,
-                                files_per_trigger: int | None = None,
-                                lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                                files_per_trigger: int | None = None) -> DataFrame:
     """Records whose author has more than 10,000 followers, passed on as they arrive."""
     work = _work(spark, work, "followers-stream")
-    feed = drop_redelivered(stream_table(spark, folder, "post_feed", files_per_trigger), POSITION,
-                            lateness=lateness)
+    feed = drop_redelivered(stream_table(spark, folder, "post_feed", files_per_trigger), POSITION)
     kept = P.followers_over(feed).select("log_partition", "log_offset", "value")
     run_available(lambda: kept.writeStream.format("parquet").option("path", f"{work}/posts"),
                   f"{work}/checkpoint", "posts_high_followers_stream")
@@ -333,35 +328,20 @@ def latest_profiles_stream(spark: SparkSession, folder: str, work: str | None =
     return read_keyed_table(spark, f"{work}/table").select("user_key", "value", "seq")
 
 
-def _merge_colour_counts(target: str):
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        delta = batch.groupBy(F.col("value").alias("colour")).agg(F.sum("delta").alias("change"))
-        if table_exists(spark, target):
-            old = read_keyed_table(spark, target)
-            merged = delta.join(old, "colour", "left").select(
-                "colour", (F.coalesce(F.col("users"), F.lit(0)) + F.col("change")).cast("long").alias("users"))
-        else:
-            merged = delta.select("colour", F.col("change").cast("long").alias("users"))
-        upsert_by_key(spark, merged, target, ["colour"], epoch=epoch)
-    return apply
-
-
 def colour_counts_stream(spark: SparkSession, folder: str, work: str | None = None,
-                         files_per_trigger: int | None = None,
-                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Users per current colour: per-user state turns each kept choice into
-    -1 for the old colour and +1 for the new; the counts table adds them up."""
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Users per current colour, from a table of each user's latest choice
+    that is kept current as choices arrive, in any order.  A colour that lost
+    all its users stays at 0."""
     work = _work(spark, work, "colour-stream")
-    lines = drop_redelivered(stream_table(spark, folder, "choice_lines", files_per_trigger), POSITION,
-                             lateness=lateness)
-    kept = C.parse_choices(lines).select("user", "colour", "ingest_ts", "log_partition", "log_offset")
-    deltas = transform_by_key(kept, ["user"],
-                              value_change_processor(["ingest_ts", "log_partition", "log_offset"], "colour"),
-                              DELTA_OUTPUT, DELTA_STATE)
-    run_available(lambda: deltas.writeStream.outputMode("append").foreachBatch(_merge_colour_counts(f"{work}/table")),
-                  f"{work}/checkpoint", "colour_counts_stream")
-    return read_keyed_table(spark, f"{work}/table").select("colour", "users")
+    kept = C.parse_choices(stream_table(spark, folder, "choice_lines", files_per_trigger))
+    latest = kept.groupBy("user").agg(
+        F.max_by("colour", F.struct("ingest_ts", *POSITION)).alias("colour"),
+        F.collect_set("colour").alias("chosen"))  # at most every allowed colour
+    maintain_aggregate(latest, ["user"], f"{work}/table", f"{work}/checkpoint", "colour_counts_stream")
+    users = read_keyed_table(spark, f"{work}/table")
+    each = users.select("colour", F.explode("chosen").alias("value"))
+    return each.groupBy(F.col("value").alias("colour")).agg(F.count_if(F.col("value") == F.col("colour")).alias("users"))
 
 
 def enrich_purchases_as_of_stream(spark: SparkSession, folder: str, work: str | None = None,
@@ -370,7 +350,7 @@ def enrich_purchases_as_of_stream(spark: SparkSession, folder: str, work: str |
     both streams keyed by user; each purchase is written once."""
     work = _work(spark, work, "as-of-stream")
     purchases = stream_table(spark, folder, "purchases", files_per_trigger).select(
-        "user_key", "seq", F.lit(False).alias("is_change"), "value")
+        "user_key", "seq", F.lit(False).alias("is_change"), "value").dropDuplicates(["user_key", "seq"])
     changes = stream_table(spark, folder, "profile_changes", files_per_trigger).select(
         "user_key", "seq", F.lit(True).alias("is_change"), "value")
     enriched = transform_by_key(purchases.unionByName(changes), ["user_key"], as_of_processor(),
@@ -395,8 +375,7 @@ def ingest_text_folder(spark: SparkSession, source: str, work: str,
 # -- the end-to-end review pipeline ------------------------------------------
 
 def review_pipeline_stream(spark: SparkSession, folder: str, work: str | None = None,
-                           files_per_trigger: int | None = None, as_of: datetime = AS_OF,
-                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                           files_per_trigger: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """The review pipeline as three checkpointed streaming queries over the feed:
 
     1. every record, all fields, into valid and fraud folders (file sink);
@@ -409,8 +388,7 @@ def review_pipeline_stream(spark: SparkSession, folder: str, work: str | None =
     Returns both statistics tables with a ``scope`` column.
     """
     work = _work(spark, work, "review-pipeline")
-    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION,
-                            lateness=lateness)
+    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION)
     routed = R.with_route(feed)
     run_available(lambda: routed.writeStream.format("parquet").partitionBy("route")
                   .option("path", f"{work}/records"), f"{work}/checkpoints/records", "review_records")

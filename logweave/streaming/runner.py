@@ -16,19 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.sinks import upsert_by_key
 
-# How far behind the newest log time a record (or a copy of one) may arrive.
+# How far behind the newest log time a record may arrive where event-time timers run.
 DEFAULT_LATENESS = "7 days"
 
 
-def drop_redelivered(stream: DataFrame, position: list[str], time_col: str = "ingest_ts",
-                     lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def drop_redelivered(stream: DataFrame, position: list[str]) -> DataFrame:
     """Drop copies of a record delivered again at the same position.
 
-    A copy carries the same log time as its original; positions are
-    remembered until the watermark (newest log time minus ``lateness``) passes
-    them, so the state stays bounded.
+    All positions are remembered, on disk in the state store, so records and
+    copies may arrive however late and in any order; none is lost or counted twice.
     """
-    return stream.withWatermark(time_col, lateness).dropDuplicatesWithinWatermark(position)
+    return stream.dropDuplicates(position)
 
 
 def run_available(writer_builder: Callable[[], object], checkpoint: str, name: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +73,34 @@ def test_stream_survives_restart_and_equals_batch(spark, small, scratch, case):
     streamed = stream_job(spark, source, work=work, files_per_trigger=1)
     expected = batch_job(spark, small)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.select(*streamed.columns).collect()))
+
+
+@pytest.mark.parametrize("case", ["balances", "colours", "course_stats", "dedup", "profiles", "review_split"])
+def test_files_may_land_newest_first(spark, small, scratch, case):
+    stream_job, batch_job, tables = CASES[case]
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    bounds = _bounds(spark, small, tables)
+    for part in reversed(range(FILES)):
+        for table, order in tables.items():
+            _land(spark, small, source, table, order, bounds, part, part + 1)
+        if part in (2, 0):
+            streamed = stream_job(spark, source, work=work, files_per_trigger=1)
+    expected = batch_job(spark, small)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.select(*streamed.columns).collect()))
+
+
+def test_trailing_statistics_equal_batch_at_the_newest_log_time(spark, small):
+    newest = reviews.dedup_recent_reviews(spark, small).agg(F.max("ingest_ts")).first()[0].astimezone(timezone.utc)
+    streamed = streams.course_stats_trailing_stream(spark, small)
+    expected = reviews.course_stats_trailing_exact(spark, small, as_of=newest)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_late_purchases_are_kept(spark, small, scratch):
+    tables = {"profile_changes": ["seq"], "purchases": ["seq"]}
+    source, work, bounds = f"{scratch}/source", f"{scratch}/work", _bounds(spark, small, tables)
+    for part in reversed(range(FILES)):
+        for table, order in tables.items():
+            _land(spark, small, source, table, order, bounds, part, part + 1)
+        enriched = streams.enrich_purchases_as_of_stream(spark, source, work=work)
+    assert enriched.count() == read_table(spark, small, "purchases").select("seq").distinct().count()

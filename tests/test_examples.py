@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -34,15 +36,18 @@ def test_word_tokens_follow_regex_split_rules(spark):
     assert got == [w for _, w in cases]
 
 
-def test_running_word_count_counts_each_occurrence_in_order(spark):
-    lines = spark.createDataFrame(
-        [(0, "reading River Stones"), (1, "reading River again"), (2, "")],
-        "log_offset long, value string")
-    rows = W.running_word_count(lines).orderBy("log_offset", "position").collect()
-    assert [(r.word, r["count"]) for r in rows] == [
-        ("reading", 1), ("river", 1), ("stones", 1), ("reading", 2), ("river", 2), ("again", 1), ("", 1)]
-    again = spark.createDataFrame([(0, "RIVER river River")], "log_offset long, value string")
-    assert [r["count"] for r in W.running_word_count(again).orderBy("position").collect()] == [1, 2, 3]
+def test_running_word_count_equals_counting_line_by_line(spark):
+    rng = random.Random(11)
+    texts = ["", " - ; - ", "tab\tand  gaps,", *(rng.choice([" ", "/", "...", "\n"]).join(rng.choices(
+        ["Oak", "oak", "elm", "7", "elm_tree"], k=rng.randint(1, 9))) for _ in range(25))]
+    lines = spark.createDataFrame(list(enumerate(texts)), "log_offset long, value string")
+    seen, expected = Counter(), []
+    for offset, words in lines.select("log_offset", word_tokens(F.col("value"))).orderBy("log_offset").collect():
+        for word in words:
+            seen[word] += 1
+            expected.append((offset, word, seen[word]))
+    rows = W.running_word_count(lines, slice_rows=4).orderBy("log_offset", "position").collect()
+    assert [(r.log_offset, r.word, r["count"]) for r in rows] == expected
 
 
 def test_running_word_count_is_split_across_offset_slices(spark):
@@ -58,38 +63,47 @@ def _choices(spark, values):
     return spark.createDataFrame(rows, "log_partition int, log_offset long, ingest_ts timestamp, value string")
 
 
-def test_latest_choice_counts_and_changelog(spark):
+def test_choice_counts_and_changelog_equal_a_replay(spark):
+    rng = random.Random(12)
+    lines = [f"{rng.choice('pqrst')}{rng.choice([',', ', '])}{rng.choice(['red', 'green', 'blue', 'Blue', 'grey', ''])}"
+             for _ in range(60)]
+    kept = C.parse_choices(_choices(spark, [*lines, "", "p"]))
     order = [F.col("ingest_ts"), F.col("log_partition"), F.col("log_offset")]
-    values = ["u1,blue", "u2,green", "u1,red", "u3,red", "nocomma", "u1,yellow", "u1, red", "u1,",
-              "U2,GREEN,extra", ""]
-    kept = C.parse_choices(_choices(spark, values))
-    snap = {r.colour: r.users for r in C.count_latest_values(kept, order).collect()}
-    assert snap == {"blue": 0, "green": 1, "red": 2}
-    bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(2_000_000)).cast("long")
-    log = C.latest_value_changelog(kept, order, bucket).orderBy("seq").collect()
-    assert [(r.colour, r.users) for r in log] == [
-        ("blue", 1), ("green", 1), ("blue", 0), ("red", 1), ("red", 2), ("green", 0), ("green", 1)]
-    assert [r.seq for r in log] == list(range(1, 8))
-
-
-def test_enrichment_scenarios(spark):
-    events = [(0, "c", "u1", "v1"), (1, "p", "u1", "buy1"), (2, "p", "u2", "buy2"), (3, "c", "u1", "v2"),
-              (4, "p", "u1", "buy4"), (5, "p", "u3", "buy5"), (6, "c", "u3", "v3"), (7, "p", "u3", "buy7"),
-              (8, "c", "u3", None), (9, "c", "u4", "v4"), (10, "c", "u4", None), (11, "p", "u4", "buy11")]
-    df = spark.createDataFrame(events, "seq long, kind string, user_key string, value string")
-    changes = df.where("kind = 'c'").drop("kind")
-    purchases = df.where("kind = 'p'").select("seq", "user_key", F.col("value").alias("purchase"))
-    as_of = {r.seq: r.profile for r in CL.enrich_as_of(purchases, changes, "user_key", "seq", "value", 2).collect()}
-    assert as_of == {1: "v1", 2: None, 4: "v2", 5: None, 7: "v3", 11: None}
-    current = CL.latest_by_key(changes, ["user_key"], [F.col("seq")]).select(
-        "user_key", F.col("value").alias("profile"))
-    inner = CL.enrich(purchases, current, ["user_key"], "inner").collect()
-    assert sorted((r.seq, r.profile) for r in inner) == [(1, "v2"), (4, "v2")]
+    current, users, updates = {}, Counter(), []
+    for row in kept.orderBy(*order).collect():
+        if row.user in current:
+            users[current[row.user]] -= 1
+            updates.append((current[row.user], users[current[row.user]]))
+        current[row.user] = row.colour
+        users[row.colour] += 1
+        updates.append((row.colour, users[row.colour]))
+    assert len(updates) > 20
+    assert {r.colour: r.users for r in C.count_latest_values(kept, order).collect()} == dict(users)
+    slices = F.floor(F.unix_micros("ingest_ts") / F.lit(7_000_000)).cast("long")
+    changelog = C.latest_value_changelog(kept, order, slices).orderBy("seq").collect()
+    assert [(r.seq, r.colour, r.users) for r in changelog] == [(i + 1, *u) for i, u in enumerate(updates)]
+
+
+def test_enrichment_equals_a_replay(spark):
+    rng = random.Random(13)
+    stored, as_of, changes, purchases = {}, {}, [], []
+    for seq in range(80):
+        user = rng.choice("abcdefgh")
+        if rng.random() < 0.4:
+            stored[user] = rng.choice([None, f"profile {seq}"])
+            changes.append((seq, user, stored[user]))
+        else:
+            as_of[seq] = stored.get(user)
+            purchases.append((seq, user, f"item {seq}"))
+    changes = spark.createDataFrame(changes, "seq long, user_key string, value string")
+    bought = spark.createDataFrame(purchases, "seq long, user_key string, purchase string")
+    got = CL.enrich_as_of(bought, changes, "user_key", "seq", "value", 9).collect()
+    assert {r.seq: r.profile for r in got} == as_of
+    latest = CL.latest_by_key(changes, ["user_key"], [F.col("seq")]).select("user_key", F.col("value").alias("profile"))
+    inner = CL.enrich(bought, latest, ["user_key"], "inner").collect()
+    assert {(r.seq, r.profile) for r in inner} == {(s, stored[u]) for s, u, _ in purchases if stored.get(u)}
     compacted = CL.compact_changelog(changes, ["user_key"], [F.col("seq")])
-    assert sorted((r.user_key, r.value) for r in compacted.collect()) == [
-        ("u1", "v2"), ("u3", None), ("u4", None)]
-    again = CL.compact_changelog(compacted, ["user_key"], [F.col("seq")])
-    assert sorted(again.collect()) == sorted(compacted.collect())
+    assert {r.user_key: r.value for r in compacted.collect()} == stored
 
 
 def test_balance_changelog_keeps_latest_time(spark):

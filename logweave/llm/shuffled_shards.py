@@ -9,6 +9,7 @@ one random order of all rows, which is cut into shards of consecutive rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from logweave.llm.stored import stored
 
+PART_ROWS = 1_000
+
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 17, bucket_bytes: int = 24 << 20) -> DataFrame:
     """Write all rows in random order; return them as read back from the shards.
@@ -40,15 +43,20 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 17, bucke
         "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_begin"))
     begins = stored(begins, "shard-buckets")
 
-    def permute(bucket: pa.Table) -> pa.Table:
+    def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = pa.Table.from_batches(batches)
         number, begin = bucket.column("_bucket")[0].as_py(), bucket.column("_begin")[0].as_py()
-        known = pc.sort_indices(bucket.column("_key"))  # whatever order the rows came in
-        order = np.random.default_rng([seed, number]).permutation(bucket.num_rows)
-        place = begin + np.arange(bucket.num_rows)
-        shard = place * shards // rows
-        slot = place - -(-shard * rows // shards)
-        return (bucket.take(known.take(pa.array(order))).drop_columns(["_key", "_bucket", "_begin"])
-                .append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot)))
+        known = pc.sort_indices(bucket.column("_key")).to_numpy()  # whatever order the rows came in
+        order = known[np.random.default_rng([seed, number]).permutation(bucket.num_rows)]
+        bucket = bucket.drop_columns(["_key", "_bucket", "_begin"])
+        # Rows leave in small parts, so that only one copy of the bucket is held.
+        for done in range(0, len(order), PART_ROWS):
+            part = order[done:done + PART_ROWS]
+            place = begin + done + np.arange(len(part))
+            shard = place * shards // rows
+            slot = place - -(-shard * rows // shards)
+            yield from (bucket.take(pa.array(part)).append_column("shard", pa.array(shard, pa.int32()))
+                        .append_column("slot", pa.array(slot)).combine_chunks().to_batches())
 
     schema = docs.schema.add("shard", "integer").add("slot", "long")
     shuffled = placed.join(begins, "_bucket").groupBy("_bucket").applyInArrow(permute, schema)

@@ -15,8 +15,14 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return T.parse_transactions(log_records(read_table(spark, folder, "txn_log")))
 
 
-def account_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Per account: transactions counted, balance and latest transaction time."""
+def account_balances(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Per account: transactions counted, balance and latest transaction time.
+
+    Transactions that cannot be counted are written to the new folder
+    ``quarantine`` with the reason; by default it lies among the run's own folders.
+    """
+    quarantine = quarantine or f"{run_folder(spark, 'account-balances')}/quarantine"
+    quarantined_transactions(spark, folder).write.parquet(quarantine)
     return T.account_balance(T.usable(_parsed(spark, folder)))
 
 

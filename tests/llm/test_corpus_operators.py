@@ -14,6 +14,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from logweave.llm import (balanced_mix, decontaminate, jaccard_join, ordinal_quality, personal_data, perspectives,
                           quality_rules, secret_scan, shuffled_shards, token_counts)
 from logweave.llm.spans import joined
@@ -80,6 +81,20 @@ def test_linked_groups_equal_all_pairs(spark, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_is_kept_of_near_copies_whatever_their_ids(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (2, a + " end"),  # repeated
+            (None, b), (None, b), (None, b + " end"),  # without ids
+            (7, c), (5, c), (7, d),  # 7 is a copy and also a document of its own
+            (9, e), (None, e), (3, None), (3, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter(map(tuple, corpus_pipeline.near_copies(spark, docs, "").collect()))
+    of_b = [row for row in kept if row[1] and row[1].startswith(b)]
+    assert len(of_b) == 1 and kept.pop(of_b[0]) == 1
+    assert kept == Counter([(1, a), (5, c), (7, d), (9, e), (3, None), (3, None), (None, "")])
+
+
 def test_quality_measures_and_adaptive_verdict(spark, texts):
     rated = {r["doc_id"]: r for r in quality_rules.rate_documents(table(spark, texts)).collect()}
     for i, text in enumerate(texts):

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from logweave.llm.stored import stored
 
-MASKS = ("11101101011", "11010111011")
+#: However the words in place are spread, one of these masks finds an item of SHORTEST words or more
+#: that has at least 70% of them on one line.  Chance hits are sorted out by comparing words.
+MASKS = ("11101", "10010011", "1000111")
+#: Shorter items can't be told from chance.
+SHORTEST = 11
+#: A line with so many words in place within so many words is no chance hit.
+SURE, SURE_SPAN = 8, 11
+#: Lines without such a stretch count together up to this many words apart.
+NEAR = 10
 #: Seeds that are sent to every executor; beyond it they are joined by a shuffle.
 MOST_SENT = 500_000
 
@@ -33,6 +41,13 @@ def _seeds(words: str, mask: str) -> Column:
     return F.when(whole, hashes)
 
 
+def _dense(places: str | Column, count: int, span: int) -> Column:
+    """Whether ``count`` of the rising ``places`` lie within ``span`` words."""
+    last = F.size(places) - count
+    return (last >= 0) & F.exists(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                                  lambda i: F.get(places, i + count - 1) - F.get(places, i) < span)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, share: float = 0.7) -> DataFrame:
     """Benchmark items that documents hold, whole or nearly.
 
@@ -40,11 +55,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     document's text), item_id, n_matched and n_words, one row for each
     different text and item with at least ``share`` of the item's words in
     place.  Words that were put in or left out shift the rest, which is lined up anew.
-    Items shorter than the masks can't be told from chance and are not
-    searched.  Null and empty texts hold nothing.
+    Items of fewer than SHORTEST words are not searched.  Null and empty
+    texts hold nothing.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
-    items = stored(items.where(F.size("item") >= max(map(len, masks))), "benchmark-words")
+    items = stored(items.where(F.size("item") >= SHORTEST), "benchmark-words")
     seeds = None
     for number, mask in enumerate(masks):
         part = items.select(F.lit(number).alias("mask"), "item_id", F.posexplode(_seeds("item", mask)).alias("item_at", "seed"))
@@ -63,6 +78,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
         "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
 
     # Compare the whole item along each line; a word counts once, on whichever line it is in place.
+    # Chance lines all over a long text must not add up to an item, so only sure lines count together
+    # from anywhere (group null); others do so with their neighbours, which share one of two groups.
     hit = hits.select("text_key").distinct()
     if hit.count() <= MOST_SENT:
         hit = F.broadcast(hit)
@@ -71,9 +88,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     place = F.sequence(F.lit(0), F.size("item") - 1)
     same = F.filter(place, lambda i: (i + F.col("shift") >= 0) & (F.get("words", i + F.col("shift")) == F.get("item", i)))
     lines = hits.join(near, "text_key").join(items, "item_id").select(
-        "text_key", "item_id", F.size("item").alias("n_words"), same.alias("same"))
-    found = lines.groupBy("text_key", "item_id", "n_words").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("same")))).alias("n_matched"))
+        "text_key", "item_id", "shift", F.size("item").alias("n_words"), same.alias("same"))
+    group = F.floor(F.col("shift") / NEAR)
+    groups = F.when(_dense("same", SURE, SURE_SPAN), F.array(group, group + 1, F.lit(None))).otherwise(F.array(group, group + 1))
+    lines = lines.withColumn("group", F.explode(groups))
+    merged = lines.groupBy("text_key", "item_id", "n_words", "group").agg(
+        F.array_distinct(F.flatten(F.collect_set("same"))).alias("same"))
+    found = merged.groupBy("text_key", "item_id", "n_words").agg(F.max(F.size("same")).alias("n_matched"))
     return found.where(F.col("n_matched") >= share * F.col("n_words")).select("text_key", "item_id", "n_matched", "n_words")
 
 

@@ -161,6 +161,28 @@ def test_contamination_survives_changed_words(spark):
     assert {r["doc_id"] for r in decontaminate.without_contamination(table(spark, docs), benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_short_items_are_found_with_changed_words(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    docs, items = [], []
+    for size, changes in [(11, 3), (15, 2), (15, 3), (15, 4), (20, 4), (20, 6), (30, 9)] * 20:
+        item = rng.sample(words, size)
+        changed = set(rng.sample(range(size), changes))
+        items.append((len(items), " ".join(item)))
+        docs.append(" ".join([*rng.sample(words, 30), *("other" if i in changed else w for i, w in enumerate(item)), "end"]))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.contaminated_documents(table(spark, docs), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(len(docs))}
+
+
+def test_chance_hits_do_not_add_up_to_an_item(spark):
+    item = [f"w{i}" for i in range(20)]
+    filler = iter(range(10_000))
+    pieces = [[*item[i:i + 5], *(f"x{next(filler)}" for _ in range(50))] for i in range(0, 20, 5)]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert decontaminate.contaminated_documents(table(spark, [" ".join(sum(pieces, []))]), benchmark).count() == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "é"), (1, 70, "ann", "Bye"), (2, 0, "system", "x")]
     rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()

@@ -8,6 +8,8 @@ the item is compared with the document word by word along that line.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ SHORTEST = 11
 SURE, SURE_SPAN = 8, 11
 #: Lines without such a stretch count together up to this many words apart.
 NEAR = 10
+#: A quote of so many words of a longer item counts by itself.
+PASSAGE = 50
 #: Seeds that are sent to every executor; beyond it they are joined by a shuffle.
 MOST_SENT = 500_000
 
@@ -41,7 +45,7 @@ def _seeds(words: str, mask: str) -> Column:
     return F.when(whole, hashes)
 
 
-def _dense(places: str | Column, count: int, span: int) -> Column:
+def _dense(places: str, count: int, span: int) -> Column:
     """Whether ``count`` of the rising ``places`` lie within ``span`` words."""
     last = F.size(places) - count
     return (last >= 0) & F.exists(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
@@ -54,7 +58,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     ``benchmark``: item_id and text.  Returns text_key (a hash of the
     document's text), item_id, n_matched and n_words, one row for each
     different text and item with at least ``share`` of the item's words in
-    place.  Words that were put in or left out shift the rest, which is lined up anew.
+    place, or of PASSAGE words in a row of a longer item.  Words that were put in or left out shift the rest, which is lined up anew.
     Items of fewer than SHORTEST words are not searched.  Null and empty
     texts hold nothing.
     """
@@ -93,9 +97,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     groups = F.when(_dense("same", SURE, SURE_SPAN), F.array(group, group + 1, F.lit(None))).otherwise(F.array(group, group + 1))
     lines = lines.withColumn("group", F.explode(groups))
     merged = lines.groupBy("text_key", "item_id", "n_words", "group").agg(
-        F.array_distinct(F.flatten(F.collect_set("same"))).alias("same"))
-    found = merged.groupBy("text_key", "item_id", "n_words").agg(F.max(F.size("same")).alias("n_matched"))
-    return found.where(F.col("n_matched") >= share * F.col("n_words")).select("text_key", "item_id", "n_matched", "n_words")
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("same")))).alias("same"))
+    found = merged.groupBy("text_key", "item_id", "n_words").agg(
+        F.max(F.size("same")).alias("n_matched"), F.max(_dense("same", ceil(share * PASSAGE), PASSAGE)).alias("quoted"))
+    return found.where((F.col("n_matched") >= share * F.col("n_words")) | F.col("quoted")).select("text_key", "item_id", "n_matched", "n_words")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -183,6 +183,17 @@ def test_chance_hits_do_not_add_up_to_an_item(spark):
     assert decontaminate.contaminated_documents(table(spark, [" ".join(sum(pieces, []))]), benchmark).count() == 0
 
 
+def test_long_quotes_of_longer_items_are_found(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    item = rng.sample(words, 300)
+    changed = [w if i % 5 else "other" for i, w in enumerate(item[100:180])]
+    docs = [" ".join(["start", *item[50:250], "end"]), " ".join(changed), " ".join(item[:20]), " ".join(rng.sample(words, 300))]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = decontaminate.contaminated_documents(table(spark, docs), benchmark).collect()
+    assert {(r["doc_id"], r["n_matched"]) for r in found} == {(0, 200), (1, 64)}
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "é"), (1, 70, "ann", "Bye"), (2, 0, "system", "x")]
     rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()

@@ -19,8 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def transform_by_key(stream: DataFrame, key: list[str], processor: Callable, output_schema: str,
                      state_schema: str, event_time_timers: bool = False) -> DataFrame:
@@ -43,58 +41,6 @@ def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return rows if len(rows) == 1 else rows.sort_values(order, kind="stable")
 
 
-# -- first-copy-wins admission with expiry ---------------------------------
-
-ADMISSION_OUTPUT = ("review_id long, kind string, log_partition int, log_offset long, "
-                    "ingest_ts timestamp, course_id long, course_title string, rating string, "
-                    "created timestamp")
-ADMISSION_STATE = ("log_partition int, log_offset long, ingest_ts timestamp, course_id long, "
-                   "course_title string, rating string, created timestamp")
-_ADMISSION_COLUMNS = ["review_id", "kind", "log_partition", "log_offset", "ingest_ts", "course_id",
-                      "course_title", "rating", "created"]
-
-
-def admission_processor(retract: bool = True) -> Callable:
-    """Per review id: admit the first record (in log order) that is recent
-    enough on arrival; drop later copies while the id is remembered; when the
-    watermark passes the record's expiry forget the id and, with ``retract``,
-    emit the admitted record again with its rating negated.
-
-    Input rows are the :data:`ADMISSION_OUTPUT` columns in that order (with
-    ``kind`` = 'admit'), then ``eligible`` (the age check on arrival) and
-    ``expires_ms`` (creation time plus the time to live, in epoch
-    milliseconds); event time is ``ingest_ts``.  Most ids arrive once, so the
-    one-row case avoids sorting and copying.
-    """
-    width = len(_ADMISSION_COLUMNS)
-
-    def process(key, batches, state):
-        if state.hasTimedOut:
-            if retract and state.exists:
-                (lp, lo, ingest, course, title, rating, created) = state.get
-                yield pd.DataFrame([(key[0], "retract", lp, lo, ingest, course, title, "-" + rating, created)],
-                                   columns=_ADMISSION_COLUMNS)
-            state.remove()
-            return
-        if state.exists:
-            return
-        rows = _rows(batches, ["ingest_ts", "log_partition", "log_offset"])
-        if rows.empty:
-            return
-        eligible = rows["eligible"].to_numpy()
-        at = int(eligible.argmax())
-        if not eligible[at]:
-            return
-        first = rows.iloc[at:at + 1, :width]
-        values = first.iloc[0]
-        state.update((int(values.log_partition), int(values.log_offset), values.ingest_ts,
-                      int(values.course_id), values.course_title, values.rating, values.created))
-        state.setTimeoutTimestamp(max(int(rows["expires_ms"].iat[at]), state.getCurrentWatermarkMs() + 1))
-        yield first
-
-    return process
-
-
 # -- point-in-time enrichment ----------------------------------------------
 
 AS_OF_OUTPUT = "seq long, user_key string, purchase string, profile string, matched boolean"

@@ -20,20 +20,18 @@ from pyspark.sql import functions as F
 
 from ..functions.ratings import (BUCKET_COLUMNS, STAT_COLUMNS, bucket_flag, rating_value,
                                  unsigned_text)
-from ..functions.times import (MICROS_PER_DAY, at_least_epoch, day_number, day_start, instant,
-                               is_usable_time)
+from ..functions.times import at_least_epoch, day_number, day_start, instant, is_usable_time
 from ..operators import choices as C
 from ..operators import posts as P
 from ..operators import reviews as R
 from ..operators import transactions as T
 from ..operators import words as W
 from ..operators.sinks import read_keyed_table, table_exists, upsert_by_key
-from ..operators.stateful import (ADMISSION_OUTPUT, ADMISSION_STATE, AS_OF_OUTPUT, AS_OF_STATE,
-                                  admission_processor, as_of_processor, transform_by_key)
+from ..operators.stateful import AS_OF_OUTPUT, AS_OF_STATE, as_of_processor, transform_by_key
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
 from ..sources.tables import POSITION, stream_table
-from .runner import DEFAULT_LATENESS, drop_redelivered, maintain_aggregate, run_available
+from .runner import drop_redelivered, maintain_aggregate, run_available
 
 RECENT_DAYS = 90
 WINDOW_DAYS = 91
@@ -117,23 +115,6 @@ def review_split_stream(spark: SparkSession, folder: str, work: str | None = Non
         "review_id", "log_partition", "log_offset", "route")
 
 
-def _admissions(spark: SparkSession, folder: str, files_per_trigger: int | None,
-                lateness: str) -> DataFrame:
-    reviews = _review_stream(spark, folder, files_per_trigger)
-    eligible = R.is_recent_on_arrival(F.col("created"), F.col("ingest_ts"), RECENT_DAYS)
-    expires = F.floor((F.unix_micros("created") + F.lit(RECENT_DAYS * MICROS_PER_DAY)) / 1000)
-    # A record too old on arrival can never be admitted, so only recent ones
-    # reach the keyed state (a later recent copy of the same id still does).
-    staged = (reviews.where(F.coalesce(eligible, F.lit(False)))
-                     .select("review_id", F.lit("admit").alias("kind"), "log_partition", "log_offset",
-                             "ingest_ts", "course_id", "course_title", "rating", "created")
-                     .withColumn("eligible", F.lit(True))
-                     .withColumn("expires_ms", expires.cast("long"))
-                     .withWatermark("ingest_ts", lateness))
-    return transform_by_key(staged, ["review_id"], admission_processor(),
-                            ADMISSION_OUTPUT, ADMISSION_STATE, event_time_timers=True)
-
-
 def _keep_admitted(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None,
                    name: str) -> DataFrame:
     """The table of admitted reviews, kept current: per id the first recent
@@ -143,6 +124,11 @@ def _keep_admitted(spark: SparkSession, folder: str, work: str, files_per_trigge
     return read_keyed_table(spark, f"{work}/admitted")
 
 
+def _newest_arrival(admitted: DataFrame) -> datetime:
+    newest = admitted.agg(F.unix_micros(F.max("ingest_ts"))).first()[0] or 0
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest)
+
+
 def dedup_recent_reviews_stream(spark: SparkSession, folder: str, work: str | None = None,
                                 files_per_trigger: int | None = None) -> DataFrame:
     """First-copy-wins admission of reviews at most 90 days old on arrival."""
@@ -154,16 +140,18 @@ def dedup_recent_reviews_stream(spark: SparkSession, folder: str, work: str | No
 
 def transform_reviews_by_key(spark: SparkSession, folder: str, work: str | None = None,
                              files_per_trigger: int | None = None,
-                             lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Keyed state and event-time timers per review id: an 'admit' row for the
-    first recent copy, and a 'retract' row when its timer fires 90 days after
-    creation (by the stream's watermark)."""
+                             as_of: datetime | None = None) -> DataFrame:
+    """An 'admit' row per review id for its first recent copy, and a 'retract'
+    row, with the rating negated, once it is over 90 days old.
+
+    Both follow from the stored table of admitted reviews, so a review counts
+    however late it arrives.  Age is taken at ``as_of``, by default the newest
+    log time admitted.
+    """
     work = _work(spark, work, "transform-by-key")
-    events = _admissions(spark, folder, files_per_trigger, lateness)
-    run_available(lambda: events.writeStream.format("parquet").option("path", f"{work}/events"),
-                  f"{work}/checkpoint", "transform_by_key")
-    return spark.read.parquet(f"{work}/events").select(
-        "review_id", "kind", "course_id", "rating", "created")
+    admitted = _keep_admitted(spark, folder, work, files_per_trigger, "transform_by_key")
+    events = R.expire_and_retract(admitted, as_of or _newest_arrival(admitted), RECENT_DAYS)
+    return events.select("review_id", "kind", "course_id", "rating", "created")
 
 
 def _merge_stat_deltas(target: str, sign_col=None, keys: list[str] | None = None, prepare=None):
@@ -224,10 +212,7 @@ def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | N
     """
     work = _work(spark, work, "trailing-stream")
     admitted = _keep_admitted(spark, folder, work, files_per_trigger, "course_stats_trailing_stream")
-    if as_of is None:
-        newest = admitted.agg(F.unix_micros(F.max("ingest_ts"))).first()[0] or 0
-        as_of = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest)
-    return R.trailing_rating_stats(admitted, as_of)
+    return R.trailing_rating_stats(admitted, as_of or _newest_arrival(admitted))
 
 
 def _timed_batches(carry_table: str, as_of: datetime, then):

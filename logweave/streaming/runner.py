@@ -16,9 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.sinks import upsert_by_key
 
-# How far behind the newest log time a record may arrive where event-time timers run.
-DEFAULT_LATENESS = "7 days"
-
 
 def drop_redelivered(stream: DataFrame, position: list[str]) -> DataFrame:
     """Drop copies of a record delivered again at the same position.

@@ -96,6 +96,19 @@ def test_trailing_statistics_equal_batch_at_the_newest_log_time(spark, small):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_late_reviews_are_admitted_and_retracted(spark, small, scratch):
+    tables = {"review_feed": LOG_ORDER}
+    source, work, bounds = f"{scratch}/source", f"{scratch}/work", _bounds(spark, small, tables)
+    for part in reversed(range(FILES)):
+        _land(spark, small, source, "review_feed", LOG_ORDER, bounds, part, part + 1)
+        if part in (2, 0):
+            streamed = streams.transform_reviews_by_key(spark, source, work=work, files_per_trigger=1)
+    newest = reviews.dedup_recent_reviews(spark, small).agg(F.max("ingest_ts")).first()[0].astimezone(timezone.utc)
+    expected = reviews.expire_and_retract_reviews(spark, small, as_of=newest)
+    rows = sorted(map(tuple, streamed.collect()))
+    assert rows == sorted(map(tuple, expected.collect())) and {row[1] for row in rows} == {"admit", "retract"}
+
+
 def test_late_purchases_are_kept(spark, small, scratch):
     tables = {"profile_changes": ["seq"], "purchases": ["seq"]}
     source, work, bounds = f"{scratch}/source", f"{scratch}/work", _bounds(spark, small, tables)

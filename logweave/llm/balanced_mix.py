@@ -135,10 +135,16 @@ def balanced_mix(docs: DataFrame, seed: int = 23, block: int = 20_000, **targets
 def mixed_documents(docs: DataFrame, seed: int = 23, **targets) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns.
 
-    Rows that are equal throughout are each taken their rounded average number of times.
+    Of rows with equal id, text and source one stands for all: it is taken as often as they are together.
     """
-    copies = balanced_mix(docs, seed=seed, **targets).groupBy("_key").agg(
-        F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    taken = keyed.join(copies, "_key").withColumn("_times", F.round(F.col("_copies") / F.col("_rows")).cast("int"))
-    return taken.where("_times > 0").withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    mix = balanced_mix(docs, seed=seed, **targets)
+    mix = stored(mix.select(F.xxhash64("_key", "source").alias("_row"), F.col("copies").cast("int").alias("_times")), "mix-copies")
+    rows = mix.groupBy("_row").agg(F.sum("_times").cast("int").alias("_times"), F.count("*").alias("_rows"))
+    keyed = docs.withColumn("_row", F.xxhash64(F.xxhash64(F.lit(seed), "doc_id", "text"), "source"))
+    taken = keyed.join(rows.where("_rows = 1 AND _times > 0").drop("_rows"), "_row")
+    repeated = stored(mix.where("_times > 0").join(rows.where("_rows > 1").select("_row"), "_row"), "mix-repeated")
+    if not repeated.isEmpty():
+        # A row for each time the mix has it, so that no task writes all copies of a text.
+        one = keyed.join(repeated.select("_row").distinct(), "_row", "left_semi").dropDuplicates(["_row"])
+        taken = taken.unionByName(one.join(repeated, "_row"))
+    return taken.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)

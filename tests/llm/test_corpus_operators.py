@@ -126,6 +126,17 @@ PRIVATE = ["mail a.b@c.d.com, or x@y@z.org a@b", "1.2.3.4.5.6.7.8 300.1.1.1 01.0
            "call +1 (202) 555-0143 4111111111111111 now", "é +44 20 7946 0958.", "v 1.2.3", None, "", "a" * 3000 + "@"]
 
 
+def test_repeated_rows_are_taken_as_often_as_the_mix_says(spark):
+    rows = [(1, "a b c", "x")] * 500 + [(1, "a b c", "y")] * 300 + [(None, "d e", None)] * 400 + [(i, "f g h i", "y") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    options = {"weights": (3, 2, 1), "share": 0.5}
+    expected = Counter()
+    for row in balanced_mix.balanced_mix(docs, **options).collect():
+        expected[row["source"], row["size"]] += row["copies"]
+    taken = Counter((r["source"], len(r["text"].split())) for r in balanced_mix.mixed_documents(docs, **options).collect())
+    assert taken == expected and 0 < taken["x", 3] != 500
+
+
 def test_personal_data(spark):
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(table(spark, PRIVATE)).select(
         "doc_id", joined("base").alias("base"), joined("spans").alias("spans")).collect()}

@@ -11,19 +11,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Follows the text when it is parsed, to find text after the first value.
+_END = "end of text"
+_SPACES = " \t\n\r"
+
+
 def parse(text: Column) -> Column:
-    """Variant of a JSON text, null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of a JSON text, null when the text is not exactly one valid JSON value.
+
+    Spark's parser stops after the first value and ignores what follows.  As
+    the first of two elements of an array, a value with anything after it
+    does not parse, or the second element is another.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def _begins(text: Column, bracket: str) -> Column:
+    return F.ltrim(text, F.lit(_SPACES)).startswith(bracket)
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """The text parsed and is a JSON object."""
-    return parsed.isNotNull() & F.ltrim(text).startswith("{")
+    return parsed.isNotNull() & _begins(text, "{")
 
 
 def is_array(text: Column, parsed: Column) -> Column:
     """The text parsed and is a JSON array."""
-    return parsed.isNotNull() & F.ltrim(text).startswith("[")
+    return parsed.isNotNull() & _begins(text, "[")
 
 
 def get(parsed: Column, path: str, dtype: str) -> Column:

@@ -52,6 +52,11 @@ def parse_iso(text: Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in ISO_PATTERNS])
 
 
+def parse_iso_or_utc(text: Column) -> Column:
+    """Parse ISO-8601 text; without an offset it is in UTC, without a time it is midnight."""
+    return F.coalesce(parse_iso(text), parse_iso(F.concat(text, F.lit("Z"))), parse_iso(F.concat(text, F.lit("T00:00:00Z"))))
+
+
 def parse_post_time(text: Column) -> Column:
     """Parse 'Wed Jan 10 10:00:00 +0000 2024'; null when it does not parse."""
     return F.try_to_timestamp(F.substring(text, 5, 64), F.lit(POST_TIME_PATTERN))

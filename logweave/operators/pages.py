@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonpaths as J
-from ..functions.times import parse_iso
+from ..functions.times import parse_iso, parse_iso_or_utc
 from .running import Agg, running_aggregates
 
 
@@ -72,3 +72,35 @@ def backfill_order(reviews: DataFrame) -> DataFrame:
         staged, ["course_id"], [F.col("__neg_page"), F.col("__created"), F.col("pos")],
         F.col("__neg_page"), [Agg("seq", "sum", F.lit(1).cast("long"))])
     return numbered.drop("__neg_page", "__created")
+
+
+def page_elements(pages: DataFrame) -> DataFrame:
+    """One row per element of every body's ``results``, and one per body without them.
+
+    ``reason`` is null for a review: an element with an integer id and a
+    numeric rating.  ``pos`` counts the elements of a body from 0.  A page
+    fetched several times gives its elements each time.
+    """
+    body, items = F.col("__v"), F.try_variant_get("__v", "$.results", "array<variant>")
+    readable = J.is_object(F.col("body"), body) & (J.json_type(F.try_variant_get(body, "$.results", "variant")) == "ARRAY")
+    parsed = pages.select("course_id", "page", "fetched_at", "body").withColumn("__v", J.parse(F.col("body")))
+    bodies = parsed.withColumn("reason", F.when(body.isNull(), "unreadable_json").when(
+        ~F.coalesce(readable, F.lit(False)), "no_results_array"))
+    # An unreadable body keeps one row; a readable one without results has none.
+    rows = bodies.withColumn("items", F.when(F.col("reason").isNull(), items).otherwise(F.array(F.lit(None).cast("variant")))) \
+                 .select("course_id", "page", "fetched_at", "reason", F.posexplode("items").alias("pos", "r"))
+    r, rating = F.col("r"), F.try_variant_get("r", "$.rating", "variant")
+    is_integer = J.json_type(F.try_variant_get(r, "$.id", "variant")).isin("BIGINT")
+    is_number = J.json_type(rating).isin("BIGINT", "DOUBLE", "FLOAT", "DECIMAL")
+    created = J.get(r, "$.created", "string")
+    return rows.select(
+        J.get(r, "$.id", "bigint").alias("review_id"), "course_id", "page", "fetched_at", "pos",
+        J.get(r, "$.title", "string").alias("title"), J.get(r, "$.content", "string").alias("content"),
+        J.get(r, "$.rating", "double").alias("rating"),
+        parse_iso_or_utc(created).alias("created"), parse_iso_or_utc(J.get(r, "$.modified", "string")).alias("modified"),
+        J.get(r, "$.user.title", "string").alias("user_title"), J.get(r, "$.user.name", "string").alias("user_name"),
+        J.get(r, "$.user.display_name", "string").alias("user_display_name"),
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+         .when(~F.coalesce(is_integer, F.lit(False)), "no_integer_id")
+         .when(~F.coalesce(is_number, F.lit(False)), "no_numeric_rating").alias("reason"),
+        F.to_json(r).alias("element"))

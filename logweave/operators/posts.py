@@ -98,10 +98,3 @@ def index_status(parsed: DataFrame) -> DataFrame:
               .when(id_str.isNull(), F.lit("missing_id_str")))
     return parsed.withColumn("doc_id", id_str).withColumn("reason", reason).withColumn(
         "status", F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined")))
-
-
-def documents(parsed: DataFrame) -> DataFrame:
-    """One document per ``id_str``: the value of its last record in log order."""
-    ok = index_status(parsed).where(F.col("status") == "ok")
-    return ok.groupBy("doc_id").agg(
-        F.max_by(F.col("value"), F.struct(*LOG_ORDER)).alias("source"))

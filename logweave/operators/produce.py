@@ -16,7 +16,8 @@ from ..functions import jsonpaths as J
 # Avro JSON tags a union branch of a primitive type with the type's name.
 AVRO_PRIMITIVE_TAGS = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
-_SCALAR = r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|true|false|null'
+# The possessive repetitions keep the matcher from going one call deeper for each character.
+_SCALAR = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|true|false|null'
 _TAGGED = r'\{\s*"(?:' + "|".join(AVRO_PRIMITIVE_TAGS) + r')"\s*:\s*(' + _SCALAR + r')\s*\}'
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import posts as P
+from ..operators.latest_table import LatestTable
 from ..operators.sinks import read_keyed_table, upsert_by_key
 from ..session import run_folder
-from ..sources.tables import log_records, read_table
+from ..sources.tables import LOG_ORDER, log_records, read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,18 +78,22 @@ def quarantine_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_post_index(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Load the feed into a document table keyed by ``id_str`` (last record wins),
-    then record the feed position reached.  The position is written only after
-    the documents are committed, so a failed load is simply run again."""
-    parsed = _parsed(spark, folder)
-    docs = P.documents(parsed)
-    upsert_by_key(spark, docs, f"{target}/documents", ["doc_id"])
-    skipped = P.index_status(parsed).where(F.col("status") != "ok").select(
-        "log_partition", "log_offset", "reason")
-    skipped.write.mode("overwrite").parquet(f"{target}/skipped")
-    progress = parsed.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
-    upsert_by_key(spark, progress, f"{target}/progress", ["log_partition"])
-    return read_keyed_table(spark, f"{target}/documents")
+    """Load the feed into a document table keyed by ``id_str``, then record the
+    feed position reached.
+
+    The last record of a post in log order holds, so parts of the feed may be
+    loaded in any order and more than once.  The position is written only after
+    the documents are committed, so a failed load is simply run again.
+    """
+    marked = P.index_status(_parsed(spark, folder))
+    usable = marked.where(F.col("status") == "ok").select("doc_id", *LOG_ORDER, F.col("value").alias("source"))
+    skipped = marked.where(F.col("status") != "ok").select(*LOG_ORDER, "reason")
+    documents = LatestTable(spark, f"{target}/documents", ["doc_id"], LOG_ORDER)
+    documents.create(usable.schema)
+    documents.merge(usable)
+    LatestTable(spark, f"{target}/skipped", ["log_partition", "log_offset"], ["ingest_ts"]).merge(skipped)
+    LatestTable(spark, f"{target}/progress", ["log_partition"], ["log_offset"]).merge(marked.select("log_partition", "log_offset"))
+    return documents.read()
 
 
 def index_posts(spark: SparkSession, folder: str) -> DataFrame:

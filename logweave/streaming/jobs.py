@@ -26,12 +26,14 @@ from ..operators import posts as P
 from ..operators import reviews as R
 from ..operators import transactions as T
 from ..operators import words as W
+from ..operators.batch_table import BatchTable
 from ..operators.sinks import read_keyed_table, table_exists, upsert_by_key
 from ..operators.stateful import AS_OF_OUTPUT, AS_OF_STATE, as_of_processor, transform_by_key
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
 from ..sources.tables import POSITION, stream_table
 from .runner import drop_redelivered, maintain_aggregate, run_available
+from .tables import split_reviews
 
 RECENT_DAYS = 90
 WINDOW_DAYS = 91
@@ -101,18 +103,14 @@ def course_stats_stream(spark: SparkSession, folder: str, work: str | None = Non
 
 def review_split_stream(spark: SparkSession, folder: str, work: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving review records routed to valid and fraud outputs (all fields),
-    with per-route counts reported in each batch's progress."""
+    """Arriving review records routed to valid and fraud outputs, with all fields.
+
+    ``counts`` beside them has the number of records of each route and batch.
+    """
     work = _work(spark, work, "review-split-stream")
-    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger),
-                            POSITION)
-    routed = R.with_route(feed).observe(
-        "route_counts", F.count_if(F.col("route") == "valid").alias("valid"),
-        F.count_if(F.col("route") == "fraud").alias("fraud"))
-    run_available(lambda: routed.writeStream.format("parquet").partitionBy("route")
-                  .option("path", f"{work}/records"), f"{work}/checkpoint", "review_split_stream")
-    return spark.read.parquet(f"{work}/records").select(
-        "review_id", "log_partition", "log_offset", "route")
+    split_reviews(spark, folder, work, files_per_trigger)
+    records = BatchTable(spark, f"{work}/records")
+    return spark.read.parquet(*records.batches().values()).select("review_id", "log_partition", "log_offset", "route")
 
 
 def _keep_admitted(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None,

@@ -131,3 +131,9 @@ def test_record_operators(spark):
     assert sorted(r.key for r in RC.filter_records(rekeyed, F.col("key") != "").collect()) == ["X Y", "Z"]
     seen = RC.observe_records(df, "records")
     assert seen.count() == 3
+
+
+def test_long_avro_strings_are_untagged(spark):
+    text = 'quoted \\" text, ' * 60_000
+    row = spark.createDataFrame([('{"name": {"string": "' + text + '"}, "age": {"int": 25}}',)], "value string")
+    assert row.select(PR.untag_avro_unions(F.col("value"))).first()[0] == '{"name": "' + text + '", "age": 25}'

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import balanced_mix as mixing
-from logweave.llm import decontaminate, jaccard_join, ordinal_quality, personal_data, perspectives, quality_rules, secret_scan, shuffled_shards, token_counts
+from logweave.llm import decontaminate, divergence, jaccard_join, ordinal_quality, personal_data, perspectives, quality_rules, secret_scan, shuffled_shards, token_counts
 from logweave.llm.spans import joined
 from logweave.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items."""
     return decontaminate.contaminated_documents(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their terms, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))

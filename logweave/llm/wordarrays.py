@@ -62,15 +62,15 @@ def per_text(flags: np.ndarray, limits: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Word limits of a column of texts.
+    """Word limits of a column of texts; ``outside`` tells for each byte value whether it separates words.
 
     ``start`` and ``end``: byte positions in ``data``; ``first[i]`` to
     ``first[i + 1]``: the words of text i.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, outside: np.ndarray = SPACE):
         self.data, self.limits = text_buffer(texts)
-        self.inside = ~SPACE[self.data]
+        self.inside = ~outside[self.data]
         begins = np.zeros(len(self.data) + 1, bool)
         begins[self.limits] = True
         start = self.inside.copy()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import balanced_mix as mixing
-from logweave.llm import decontaminate, divergence, jaccard_join, ordinal_quality, personal_data, perspectives, quality_rules, secret_scan, shuffled_shards, token_counts
+from logweave.llm import decontaminate, divergence, jaccard_join, ordinal_quality, personal_data, perspectives, quality_rules, secret_scan, shuffled_shards, suffix_dedup, token_counts
 from logweave.llm.spans import joined
 from logweave.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How the sources of each language differ in their terms, and the terms that mark each source."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once strings of 100 bytes that stand earlier in the corpus are removed."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.columns import keeps_columns
 from logweave.llm.stored import stored
 from logweave.llm.wordarrays import Words, slices
 
@@ -132,6 +133,7 @@ def balanced_mix(docs: DataFrame, seed: int = 23, block: int = 20_000, **targets
         "doc_id", "source", "size", "source_size", "target", (F.col("_whole") + F.round("chance")).cast("long").alias("copies"), "_key")
 
 
+@keeps_columns()
 def mixed_documents(docs: DataFrame, seed: int = 23, **targets) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns.
 

@@ -13,13 +13,16 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.columns import keeps_columns
 from logweave.llm.stored import stored
 
 #: However the words in place are spread, one of these masks finds an item of SHORTEST words or more
 #: that has at least 70% of them on one line.  Chance hits are sorted out by comparing words.
 MASKS = ("11101", "10010011", "1000111")
-#: Shorter items can't be told from chance.
+#: Shorter items with changed words can't be told from chance; they are looked for word by word.
 SHORTEST = 11
+#: Quotes of items with fewer words don't make a document unfit: they are in too many.
+TELLING = 5
 #: A line with so many words in place within so many words is no chance hit.
 SURE, SURE_SPAN = 8, 11
 #: Lines without such a stretch count together up to this many words apart.
@@ -59,14 +62,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     document's text), item_id, n_matched and n_words, one row for each
     different text and item with at least ``share`` of the item's words in
     place, or of PASSAGE words in a row of a longer item.  Words that were put in or left out shift the rest, which is lined up anew.
-    Items of fewer than SHORTEST words are not searched.  Null and empty
-    texts hold nothing.
+    Items of fewer than SHORTEST words count when they are there in full.  Null and empty
+    texts and items hold nothing.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
-    items = stored(items.where(F.size("item") >= SHORTEST), "benchmark-words")
-    seeds = None
-    for number, mask in enumerate(masks):
-        part = items.select(F.lit(number).alias("mask"), "item_id", F.posexplode(_seeds("item", mask)).alias("item_at", "seed"))
+    items = stored(items.where(F.size("item") > 0), "benchmark-words")
+    short = F.size("item") < SHORTEST
+    lengths = sorted(row[0] for row in items.where(short).select(F.size("item")).distinct().collect())
+    # A short item is its own seed: a mask without gaps, as long as the item.
+    wanted = [(mask, ~short) for mask in masks] + [("1" * n, F.size("item") == n) for n in lengths]
+    masks, seeds = [mask for mask, _ in wanted], None
+    for number, (mask, has_it) in enumerate(wanted):
+        part = items.where(has_it).select(F.lit(number).alias("mask"), "item_id", F.posexplode(_seeds("item", mask)).alias("item_at", "seed"))
         seeds = part if seeds is None else seeds.union(part)
     seeds = stored(seeds, "benchmark-seeds")
     if seeds.count() <= MOST_SENT:
@@ -100,7 +107,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("same")))).alias("same"))
     found = merged.groupBy("text_key", "item_id", "n_words").agg(
         F.max(F.size("same")).alias("n_matched"), F.max(_dense("same", ceil(share * PASSAGE), PASSAGE)).alias("quoted"))
-    return found.where((F.col("n_matched") >= share * F.col("n_words")) | F.col("quoted")).select("text_key", "item_id", "n_matched", "n_words")
+    least = F.when(F.col("n_words") < SHORTEST, F.col("n_words")).otherwise(share * F.col("n_words"))
+    return found.where((F.col("n_matched") >= least) | F.col("quoted")).select("text_key", "item_id", "n_matched", "n_words")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -109,9 +117,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, **options) ->
     return docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(found, "text_key").drop("text_key")
 
 
+@keeps_columns()
 def without_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark item, with their own columns."""
-    found = stored(find_contamination(docs, benchmark, **options).select(F.col("text_key").alias("_held")).distinct(), "contaminated")
+    """The documents that hold no benchmark item of at least TELLING words, with their own columns."""
+    found = find_contamination(docs, benchmark, **options).where(F.col("n_words") >= TELLING)
+    found = stored(found.select("text_key").distinct(), "contaminated")
     if found.count() <= MOST_SENT:
         found = F.broadcast(found)
-    return docs.join(found, F.xxhash64("text") == F.col("_held"), "left_anti")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_key"], "left_anti")

@@ -27,6 +27,8 @@ COUNTS = "lang string, source string, digest long, term string, count long, docs
 TERM = ["lang", "digest", "term"]
 SCALE = 1_000_000_000
 TOP = 10
+#: Parts of a language's terms that are compared apart.
+PARTS = 64
 
 
 class _Terms:
@@ -177,7 +179,10 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, digest_bits: int =
     groups = stored(docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").fillna(0, ["size"]), "source-sizes")
     langs = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "size"))).alias("sources"))
     langs = langs.join(terms.groupBy("lang").agg(F.count("*").alias("n_terms")), "lang")
-    compared = stored(terms.join(langs, "lang").mapInArrow(
+    # There are few languages, so each is dealt over several tasks.
+    part = F.pmod("digest", F.lit(PARTS))
+    langs = langs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    compared = stored(terms.withColumn("part", part).join(langs, ["lang", "part"]).mapInArrow(
         _compare, "lang string, source string, part string, item string, digest long, value long"), "source-differences")
 
     sums = compared.where("part = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))

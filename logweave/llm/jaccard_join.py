@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.stored import stored
+from logweave.llm.stored import discard, stored
 from logweave.llm.wordarrays import Words, mix, shingle_sets, slices
 
 COUNT_BITS = 22  # a table of 2**22 counts, 32 MB
@@ -108,14 +108,17 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
                 ["doc_id", "n_shingles", "set_id", "prefix", "profile"])
 
     described = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>, profile array<smallint>"), "shingle-prefixes")
-    members = described.select("doc_id", "n_shingles", "set_id")
+    members = stored(described.select("doc_id", "n_shingles", "set_id"), "shingle-members")
     # One row per different set; the prefix of any of its documents is the same.
     nodes = stored(described.where("set_id is not null").groupBy("set_id", "n_shingles").agg(
         F.first("prefix").alias("prefix"), F.first("profile").alias("profile")), "shingle-sets")
+    discard(described)
     postings = nodes.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    # Most shingles occur once.  A plain count sets them aside before anything else is moved.
+    shared = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+    postings = stored(postings.join(shared, "shingle", "left_semi"), "shared-shingles")
     leader = F.min(F.struct((F.col("place") / F.col("n_shingles")).alias("depth"), "set_id", "n_shingles", "place"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("n"), leader.alias("leader")).where("n > 1").drop("n")
-    postings = stored(postings.join(shared, "shingle"), "shared-shingles")
+    leaders = postings.groupBy("shingle").agg(leader.alias("leader"))
 
     def may_link(n: str, place: str, m: str, other: str):
         """Sizes are near enough, and enough shingles follow the shared one in both sets."""
@@ -123,7 +126,7 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
         return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
                 & ((100 + percent) * least >= percent * (F.col(n) + F.col(m))))
 
-    to_leader = postings.where(F.col("set_id") != F.col("leader.set_id")).where(
+    to_leader = postings.join(leaders, "shingle").where(F.col("set_id") != F.col("leader.set_id")).where(
         may_link("n_shingles", "place", "leader.n_shingles", "leader.place")).select(
         F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).distinct()
     found = verified_links(docs, nodes, to_leader, level, words, percent)
@@ -134,12 +137,14 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
         "shingle", "set_id", "n_shingles", "place", F.coalesce("component", "set_id").alias("group"))
     apart = known.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
     known = stored(known.join(apart, "shingle"), "unlinked-shingles")
+    discard(postings)
     left, right = (known.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in known.columns[1:])) for s in "ab")
     rest = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("set_id_a") < F.col("set_id_b"))
                      & (F.col("group_a") != F.col("group_b"))
                      & may_link("n_shingles_a", "place_a", "n_shingles_b", "place_b")).select(
         F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     groups = connected_components(found.union(verified_links(docs, nodes, rest, level, words, percent)))
+    discard(nodes, known, found)
 
     labelled = members.join(groups, F.col("set_id") == F.col("node"), "left").withColumn(
         "group", F.coalesce("component", "set_id"))
@@ -192,4 +197,6 @@ def verified_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, level, w
         both = both.where(F.arrays_overlap(f"prefix_{order}_a", f"prefix_{order}_b"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     alike = (100 + percent) * common >= percent * (F.size("shingles_a") + F.size("shingles_b"))
-    return stored(both.where(alike).select("a", "b"), "links")
+    links = stored(both.where(alike).select("a", "b"), "links")
+    discard(pairs, sets)
+    return links

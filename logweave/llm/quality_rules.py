@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.columns import keeps_columns
 from logweave.llm.stored import stored
 from logweave.llm.wordarrays import Words, hash_runs, inner_windows, mix, per_text, slices, windows
 
@@ -149,6 +150,7 @@ def rate_documents(docs: DataFrame) -> DataFrame:
                         F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"))
 
 
+@keeps_columns()
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns only; texts are read twice and never shuffled."""
     limits = stored(learn_limits(measure(docs, ["lang", "source"])), "quality-limits")

@@ -22,10 +22,13 @@ HEX = r"[0-9a-f]{32,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
 WINDOW = 20
+#: A long string comes in parts of this length, each with the beginning of the next, so that every window lies in one.
+PART = 256
+_PARTS = rf"(?s)(?=(.{{1,{PART + WINDOW - 1}}})).{{1,{PART}}}"
 #: Lowest entropy, in bits a character, of a window of each class.
 LIMITS = {"hex": 3.2, "letters_digits": 3.6, "base64": 3.7}
 #: Long strings that are no secrets: UUIDs, dates, paths of plain words, rulers.
-ALLOWED = (r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}|^([A-Za-z]*[/_=-])*[A-Za-z]*[0-9]{0,4}$"
+ALLOWED = (r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}|^(?:[A-Za-z]*+[/_=-])*+[A-Za-z]*+[0-9]{0,4}$"
            r"|(?i)example|sample|placeholder|localhost")
 
 #: c * log2(c) for each count that a window can have.
@@ -65,7 +68,8 @@ def _is_random(s: Column) -> Column:
     """Whether the entropy exceeds the limit of the string's character class."""
     limit = (F.when(s.rlike("^[0-9a-fA-F]*$"), LIMITS["hex"]).when(s.rlike("^[A-Za-z0-9]*$"), LIMITS["letters_digits"])
              .otherwise(LIMITS["base64"]))
-    return highest_entropy(s) >= limit
+    parts = F.regexp_extract_all(s, F.lit(_PARTS), F.lit(1))
+    return F.exists(parts, lambda part: highest_entropy(part) >= limit)
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.columns import keeps_columns
 from logweave.llm.stored import stored
 
 PART_ROWS = 1_000
 
 
+@keeps_columns("shard", "slot")
 def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 17, bucket_bytes: int = 24 << 20) -> DataFrame:
     """Write all rows in random order; return them as read back from the shards.
 
@@ -31,7 +33,6 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 17, bucke
     Null ids and texts are ordinary values; rows that are equal throughout may
     change places; an empty table gives an empty one.
     """
-    docs = docs.drop("shard", "slot")
     rows, size = docs.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
     buckets = max(1, math.ceil((size or 0) / bucket_bytes))
     key = F.xxhash64(F.lit(seed), "doc_id", "text")

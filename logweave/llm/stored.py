@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from logweave.session import run_folder
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the folder that ``spark.checkpoint.dir`` names, and read it back.
@@ -14,4 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` wrote, once nothing will read them again."""
+    for table in tables:
+        spark, path = table.sparkSession, _folders.pop(table)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -14,8 +14,10 @@ from itertools import combinations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from logweave.llm import (balanced_mix, decontaminate, jaccard_join, ordinal_quality, personal_data, perspectives,
+from logweave.llm import (balanced_mix, decontaminate, jaccard_join, near_copies, ordinal_quality, personal_data, perspectives,
                           quality_rules, secret_scan, shuffled_shards, token_counts)
 from logweave.llm.spans import joined
 
@@ -232,3 +234,34 @@ def test_grades_of_held_out_documents(spark, data_dir):
     lambda d: secret_scan.scan_secrets(d)])
 def test_empty_tables(spark, run):
     assert run(table(spark, [])).count() == 0
+
+
+def test_short_items_are_found_when_quoted_in_full(spark):
+    item = "what is the capital city of the republic of france"
+    docs = [f"Quiz: {item.title()}?", item.replace("city", "town"), "the capital", None]
+    benchmark = spark.createDataFrame([(1, item), (2, "Capital!"), (3, ""), (4, "of france, of")], "item_id long, text string")
+    found = decontaminate.contaminated_documents(table(spark, docs), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_matched"]) for r in found} == {(0, 1, 10), (0, 2, 1), (1, 2, 1), (2, 2, 1)}
+    kept = decontaminate.without_contamination(table(spark, docs).withColumn("text_key", F.lit(1)), benchmark)
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3}
+
+
+def test_long_strings_are_scanned_for_secrets(spark):
+    """Made-up strings of up to a megabyte: a path, one word, random letters."""
+    rng = random.Random(2)
+    noise = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=1_000_000))
+    late = "z1" * 5000 + noise[:20] + "z1" * 5000
+    texts = ["part/" * 200_000, "x" * 1_000_000, noise, late, "z1" * 5000]
+    rows = secret_scan.scan_secrets(table(spark, texts)).select("doc_id", joined(F.col("spans")).alias("spans")).collect()
+    assert {r["doc_id"]: r["spans"] for r in rows} == {0: "", 1: "", 2: "entropy:0:1000000", 3: f"entropy:0:{len(late)}", 4: ""}
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, texts):
+    names = ["_key", "_row", "_bucket", "_text", "_n_words", "_kept", "text_key", "_held", "_times", "size"]
+    docs = table(spark, texts).withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    benchmark = spark.createDataFrame([(1, "none of the texts has these words")], "item_id long, text string")
+    for stage in (quality_rules.keep_good_documents, near_copies.without_near_copies, balanced_mix.mixed_documents,
+                  shuffled_shards.shuffle_into_shards, lambda d: decontaminate.without_contamination(d, benchmark)):
+        out = stage(docs)
+        assert set(docs.columns) <= set(out.columns) and out.count() > 0
+        assert all(out.where(f"`{n}` != concat('{n}', doc_id)").isEmpty() for n in names)

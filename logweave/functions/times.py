@@ -47,6 +47,11 @@ def day_start(day: Column) -> Column:
     return F.timestamp_micros(day * F.lit(MICROS_PER_DAY))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC date of an instant, in any session time zone."""
+    return F.date_from_unix_date(day_number(ts).cast("int"))
+
+
 def parse_iso(text: Column) -> Column:
     """Parse ISO-8601 text with an offset; null when it does not parse."""
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in ISO_PATTERNS])

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from ..functions import jsonpaths as J
 from ..functions.text import unicode_word_tokens
-from ..functions.times import parse_post_time
+from ..functions.times import parse_post_time, utc_date
 from ..sources.tables import LOG_ORDER
 
 # Terms tracked by the keyword filter.
 TRACKED_TERMS = ("programming", "java", "scala")
 
 
+# 'Wed Jan 10 10:00:00 +0000 2024'
+POST_TIME_FORM = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+
+
 def parse_posts(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed variant ``__v`` and a ``kind``: status, deletion or unreadable."""
     parsed = F.col("__v")
@@ -64,6 +68,27 @@ def latest_statuses(parsed: DataFrame, fields: list[str] | None = None) -> DataF
     return last.select("id", *[F.col(f"__last.{c}").alias(c) for c in kept])
 
 
+def hashtag_counts(parsed: DataFrame) -> DataFrame:
+    """Posts and authors of each hashtag by UTC day of ``created_at``.
+
+    A post counts as its last record in log order has it, once for each of its
+    hashtags in lower case; posts with a deletion notice don't.
+    """
+    v = F.col("__v")
+    notice, id_str = J.get(v, "$.StatusId", "string"), J.get(v, "$.id_str", "string")
+    entries = parsed.where(F.col("kind") != "unreadable").select(
+        *LOG_ORDER, F.coalesce(notice, id_str).alias("doc_id"), notice.isNotNull().alias("deleted"),
+        J.get(v, "$.created_at", "string").alias("written"), J.get(v, "$.user.id", "string").alias("author"),
+        J.get(v, "$.entities.hashtags", "array<string>").alias("tags")).where("doc_id IS NOT NULL")
+    # A deletion outranks every record, wherever it stands in the log.
+    last = entries.groupBy("doc_id").agg(F.max_by(
+        F.struct("deleted", "written", "author", "tags"), F.struct("deleted", *LOG_ORDER)).alias("p")).select("p.*").where("NOT deleted")
+    day = F.when(F.col("written").rlike(POST_TIME_FORM), utc_date(parse_post_time(F.col("written"))))
+    tags = F.array_distinct(F.transform("tags", lambda t: F.lower(t)))
+    each = last.select(day.alias("day"), "author", F.explode(tags).alias("hashtag")).where("day IS NOT NULL AND hashtag != ''")
+    return each.groupBy("day", "hashtag").agg(F.count("*").alias("posts"), F.count_distinct("author").alias("authors"))
+
+
 def deletion_notices(parsed: DataFrame) -> DataFrame:
     v = F.col("__v")
     return parsed.where(F.col("kind") == "deletion").select(

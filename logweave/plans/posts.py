@@ -124,3 +124,8 @@ def load_posts_by_position(spark: SparkSession, folder: str) -> DataFrame:
         upsert_by_key(spark, rows, target, ["log_partition", "log_offset"])
     return read_keyed_table(spark, target).select(
         "log_partition", "log_offset", "id", "created_at", "text", "lang", "is_retweet")
+
+
+def hashtag_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many posts carry each hashtag on each UTC day, and how many authors wrote them."""
+    return P.hashtag_counts(_parsed(spark, folder))

@@ -15,18 +15,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_route
 from ..functions.ratings import BUCKET_COLUMNS, STAR_BUCKETS, STAT_COLUMNS
-from ..functions.times import at_least_epoch, instant
+from ..functions.times import at_least_epoch, instant, utc_date
 from ..operators import pages as PG
 from ..operators import posts as P
+from ..operators import transactions as T
 from ..operators.batch_table import BatchTable
 from ..operators.deliveries import add_positions, undelivered
 from ..operators.latest_table import LatestTable
 from ..operators.reviews import with_route
+from ..operators.running import Agg, running_aggregates
 from ..session import run_folder
 from ..sources.tables import LOG_ORDER, POSITION, stream_table
 from .runner import run_available
@@ -37,6 +39,24 @@ def take_in(stream: DataFrame, step: Callable[[DataFrame, int], None], work: str
     run_available(lambda: stream.writeStream.foreachBatch(step), f"{work}/checkpoint", name)
 
 
+def result_table(spark: SparkSession, path: str, keys: list[str], rows: DataFrame) -> LatestTable:
+    """A table of results by key, to be replaced by :func:`replace_rows`."""
+    table = LatestTable(spark, path, keys, ["run"], deleted="deleted")
+    table.create(rows.withColumns({"deleted": F.lit(False), "run": F.lit(0)}).schema)
+    return table
+
+
+def replace_rows(table: LatestTable, rows: DataFrame) -> None:
+    """Upsert the rows that are new or have changed, and take out keys that are no longer there."""
+    before = table.stored()
+    run = (before.agg(F.max("run")).first()[0] or 0) + 1
+    held = before.where("NOT deleted").drop("deleted", "run")
+    changed = rows.exceptAll(held.select(*rows.columns)).withColumn("deleted", F.lit(False))
+    gone = held.join(rows.select(*table.keys), table.keys, "left_anti").withColumn("deleted", F.lit(True))
+    table.merge(changed.unionByName(gone).withColumn("run", F.lit(run)))
+    table.clear()
+
+
 # -- reviews -----------------------------------------------------------------
 
 REVIEW_FIELDS = {
@@ -159,15 +179,6 @@ def _stats(reviews: DataFrame) -> DataFrame:
     return sums.withColumn("average_rating", F.col("sum_rating") / F.col("count_reviews")).select(*BACKFILL_COLUMNS)
 
 
-def _replace_stats(table: LatestTable, stats: DataFrame) -> None:
-    """Upsert the rows by course; courses that no longer have any are taken out."""
-    before = table.stored()
-    run = (before.agg(F.max("run")).first()[0] or 0) + 1
-    gone = before.where("NOT deleted").join(stats.select("course_id"), "course_id", "left_anti").withColumn("deleted", F.lit(True))
-    table.merge(stats.withColumn("deleted", F.lit(False)).unionByName(gone.drop("run")).withColumn("run", F.lit(run)))
-    table.clear()
-
-
 def review_backfill_run(spark: SparkSession, folder: str, work: str | None = None,
                         files_per_trigger: int | None = None,
                         recent: tuple[datetime, datetime] = RECENT) -> DataFrame:
@@ -212,8 +223,84 @@ def review_backfill_run(spark: SparkSession, folder: str, work: str | None = Non
     valid, scoped = reviews["valid"].read(), []
     begin, end = map(instant, recent)
     for scope, rows in (("all_time", valid), ("recent", valid.where((F.col("created") >= begin) & (F.col("created") < end)))):
-        stats, table = _stats(rows), LatestTable(spark, f"{work}/{scope}", ["course_id"], ["run"], deleted="deleted")
-        table.create(stats.withColumns({"deleted": F.lit(False), "run": F.lit(0)}).schema)
-        _replace_stats(table, stats)
+        stats = _stats(rows)
+        table = result_table(spark, f"{work}/{scope}", ["course_id"], stats)
+        replace_rows(table, stats)
         scoped.append(table.read().select(F.lit(scope).alias("scope"), *BACKFILL_COLUMNS))
     return scoped[0].unionByName(scoped[1])
+
+
+# -- accounts ----------------------------------------------------------------
+
+DAILY = "key string, day date, transactions bigint, amount bigint"
+
+
+def account_daily_statements(spark: SparkSession, folder: str, work: str | None = None,
+                             files_per_trigger: int | None = None) -> DataFrame:
+    """Per account and UTC day with transactions: opening balance, their number and sum, closing balance.
+
+    Each batch adds its new transactions, summed by account and day, to
+    ``daily``; a record delivered again adds nothing.  Statements follow from
+    these sums, so a late transaction restates its day and all later ones.
+    Records that can't be counted go to ``quarantine`` with a reason.
+    """
+    work = work or run_folder(spark, "account-statements")
+    daily, quarantine, delivered = (BatchTable(spark, f"{work}/{name}") for name in ("daily", "quarantine", "delivered"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = delivered.before(batch_id)
+        parsed = T.parse_transactions(undelivered(batch, known)).persist()
+        try:
+            daily.write(T.usable(parsed).groupBy("key", utc_date(F.col("time")).alias("day")).agg(
+                F.count("*").alias("transactions"), F.sum("amount").alias("amount")), batch_id)
+            quarantine.write(T.quarantined(parsed).select(*POSITION, "key", "value", "reason"), batch_id)
+            delivered.write(add_positions(known, parsed.select(*POSITION)), batch_id)
+        finally:
+            parsed.unpersist()
+
+    take_in(stream_table(spark, folder, "txn_log", files_per_trigger), add, work, "account_daily_statements")
+    days = daily.read(DAILY).groupBy("key", "day").agg(*(F.sum(c).alias(c) for c in ("transactions", "amount")))
+    so_far = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # a row for each day, not each record
+    closing = F.sum("amount").over(so_far)
+    statements = days.select("key", "day", "transactions", "amount", (closing - F.col("amount")).alias("opening_balance"), closing.alias("closing_balance"))
+    table = result_table(spark, f"{work}/statements", ["key", "day"], statements)
+    replace_rows(table, statements)
+    return table.read().select(*statements.columns)
+
+
+# -- profiles ----------------------------------------------------------------
+
+#: Changes of a user that are put in order in one task.
+SEQ_SLICE = 1 << 16
+
+
+def profile_ranges(changes: DataFrame) -> DataFrame:
+    """Each profile with the stretch of the changelog in which it held; a deletion only ends the one before.
+
+    ``changes``: user_key, seq, ingest_ts and value, a row for each seq.
+    """
+    newest_first = -F.col("seq")
+    following = Agg("next", "last", F.struct("seq", "ingest_ts"))
+    ranges = running_aggregates(changes, ["user_key"], [newest_first], -F.floor(F.col("seq") / SEQ_SLICE), [following], include_current=False)
+    return ranges.where("value IS NOT NULL").select(
+        "user_key", F.col("seq").alias("valid_from_seq"), F.col("next.seq").alias("valid_to_seq"),
+        F.col("ingest_ts").alias("valid_from"), F.col("next.ingest_ts").alias("valid_to"), F.col("value").alias("profile"))
+
+
+def profile_history_table(spark: SparkSession, folder: str, work: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Every profile a user had, with the changes (and their times) that began and ended it.
+
+    Changes may land in any order: one that lands late ends the range it falls
+    in, and has the rest of it.  ``history`` takes the rows that differ.
+    """
+    work = work or run_folder(spark, "profile-history")
+    log = stream_table(spark, folder, "profile_changes", files_per_trigger).select("user_key", "seq", "ingest_ts", "value")
+    changes = LatestTable(spark, f"{work}/changes", ["user_key", "seq"], ["ingest_ts"])
+    changes.create(log.schema)
+    take_in(log, lambda batch, _: changes.merge(batch), work, "profile_history_table")
+    changes.clear()
+    ranges = profile_ranges(changes.read())
+    table = result_table(spark, f"{work}/history", ["user_key", "valid_from_seq"], ranges)
+    replace_rows(table, ranges)
+    return table.read().select(*ranges.columns)

@@ -94,6 +94,8 @@ JOBS = {
     "current_reviews_table": (tables.current_reviews_table, "review_feed", "ingest_ts"),
     "post_index_stream": (tables.post_index_stream, "post_feed", "ingest_ts"),
     "review_backfill_run": (tables.review_backfill_run, "review_pages", "fetched_at"),
+    "account_daily_statements": (tables.account_daily_statements, "txn_log", "ingest_ts"),
+    "profile_history_table": (tables.profile_history_table, "profile_changes", "seq"),
 }
 
 

@@ -192,50 +192,70 @@ def current_window_stats(df: DataFrame, as_of: datetime, days: int = WINDOW_DAYS
     return rating_stats(inside)
 
 
-def hopping_rating_stats(df: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
-    """Statistics per course and per window of ``size_days`` starting at every
-    UTC midnight, by ``event_time``.
-
-    Records are first summed per (course, day); each daily row then feeds the
-    ``size_days`` windows that hold its day, so the expansion works on the
-    daily summary, never on the raw records.  The title of a window is that
-    of its last record in log order: each day's last record gets a rank
-    within its course (a window over at most one row per day), the expanded
-    rows carry only numbers -- a hash aggregate -- and the title is joined
-    back by (course, rank).
-    """
+def daily_rating_sums(df: DataFrame) -> DataFrame:
+    """Sums per course and UTC day of ``event_time``, from which statistics of any days follow."""
     order_struct = F.struct(*order_cols())
-    value = rating_value(F.col("rating"))
-    sums = ["__n", "__sum", *[f"__{c}" for c in BUCKET_COLUMNS]]
-    daily = df.withColumn("__day", day_number(F.col("event_time"))).groupBy("course_id", "__day").agg(
-        F.max(order_struct).alias("__last"),
-        F.max_by(F.col("course_title"), order_struct).alias("__title"),
-        F.count(F.lit(1)).alias("__n"),
-        F.sum(value).alias("__sum"),
-        F.max("created").alias("__created"),
-        *[F.sum(bucket_flag(F.col("rating"), c)).cast("long").alias(f"__{c}") for c in BUCKET_COLUMNS],
+    return df.withColumn("day", day_number(F.col("event_time"))).groupBy("course_id", "day").agg(
+        F.max(order_struct).alias("last"),
+        F.max_by(F.col("course_title"), order_struct).alias("course_title"),
+        F.count(F.lit(1)).alias("count_reviews"),
+        F.sum(rating_value(F.col("rating"))).alias("sum_rating"),
+        F.max("created").alias("last_review_time"),
+        *[F.sum(bucket_flag(F.col("rating"), c)).cast("long").alias(c) for c in BUCKET_COLUMNS],
     )
-    ranked = daily.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("course_id").orderBy("__last")))
-    starts = ranked.select(
-        "course_id", "__rank", "__created", *sums,
-        F.explode(F.sequence(F.col("__day") - (size_days - 1), F.col("__day"))).alias("__start"))
-    windows = starts.groupBy("course_id", "__start").agg(
-        F.max("__rank").alias("__rank"),
-        F.sum("__n").cast("long").alias("count_reviews"),
-        F.sum("__sum").alias("sum_rating"),
-        F.max("__created").alias("last_review_time"),
-        *[F.sum(f"__{c}").cast("long").alias(c) for c in BUCKET_COLUMNS],
-    )
-    titles = ranked.select("course_id", "__rank", F.col("__title").alias("course_title"))
-    windows = (windows.join(titles, on=["course_id", "__rank"])
-                      .withColumn("window_start", day_start(F.col("__start")))
-                      .withColumn("window_end", day_start(F.col("__start") + size_days)))
+
+
+def _add_up(sums: DataFrame, keys: list[str], last: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(
+        F.max(last).alias(last),
+        F.sum("count_reviews").cast("long").alias("count_reviews"),
+        F.sum("sum_rating").alias("sum_rating"),
+        F.max("last_review_time").alias("last_review_time"),
+        *[F.sum(c).cast("long").alias(c) for c in BUCKET_COLUMNS])
+
+
+def add_daily_sums(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Put rows of :func:`daily_rating_sums` together by ``keys``, such as those of several batches by course and day."""
+    titled = daily.withColumn("last", F.struct("last", "course_title"))
+    return _add_up(titled, keys, "last").withColumns({"course_title": F.col("last.course_title"), "last": F.col("last.last")})
+
+
+def stats_of_days(daily: DataFrame) -> DataFrame:
+    """Statistics per course over all given days."""
+    return _finish_stats(add_daily_sums(daily, ["course_id"]))
+
+
+def hopping_stats_of_days(daily: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
+    """Statistics per course and window of ``size_days``, from one row per course and day.
+
+    Each daily row feeds the ``size_days`` windows that hold its day.  The
+    title of a window is that of its last record in log order: each day's last
+    record gets a rank within its course (a window over at most one row per
+    day), the expanded rows carry only numbers -- a hash aggregate -- and the
+    title is joined back by (course, rank).
+    """
+    ranked = daily.withColumn("rank", F.row_number().over(Window.partitionBy("course_id").orderBy("last")))
+    starts = ranked.drop("last", "course_title").withColumn(
+        "start", F.explode(F.sequence(F.col("day") - (size_days - 1), F.col("day"))))
+    windows = _add_up(starts, ["course_id", "start"], "rank")
+    windows = (windows.join(ranked.select("course_id", "rank", "course_title"), on=["course_id", "rank"])
+                      .withColumn("window_start", day_start(F.col("start")))
+                      .withColumn("window_end", day_start(F.col("start") + size_days)))
     stats = _finish_stats(windows, ["window_start", "window_end"])
     return stats.select("course_id", "window_start", "window_end",
                         *[c for c in STAT_COLUMNS if c != "course_id"])
 
 
+def hopping_rating_stats(df: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
+    """Statistics per course and per window of ``size_days`` starting at every
+    UTC midnight, by ``event_time``.
+
+    Records are first summed per (course, day), so the expansion into windows
+    works on the daily summary, never on the raw records.
+    """
+    return hopping_stats_of_days(daily_rating_sums(df), size_days)
+
+
 def is_recent_on_arrival(created: Column, arrived: Column, days: int = RECENT_DAYS) -> Column:
     """``created`` is usable and at most ``days`` old at ``arrived``."""
     return is_usable_time(created) & (

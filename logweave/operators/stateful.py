@@ -1,73 +1,79 @@
-"""Keyed stateful processors for Structured Streaming.
+"""User logic with keyed state and timers over a stream.
 
-Each processor runs per key through ``applyInPandasWithState``: Spark hands
-it the key's rows of one micro-batch and the key's state, checkpoints the
-state with the batch, and replays both together after a failure.  A key's
-rows are sorted by their order columns inside the batch, so results follow
-log order as long as each key's records arrive in order across batches.
+:func:`transform_by_key` runs a function per key through
+``applyInPandasWithState``: Spark hands it the key's new rows and the key's
+state, stores the state with the batch, and replays both after a failure.
 
-:func:`transform_by_key` is the general form: user logic with keyed state,
-event-time timers and any number of output rows.  The processors below are
-instances of it.
+Timers need a clock.  Were it the time in the rows, Spark would drop every row
+that comes after the clock has passed it.  Here the clock is the time of
+processing, or one time that a replay names for all its rows, so a row counts
+however late it lands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.times import MICROS_PER_DAY
 
-def transform_by_key(stream: DataFrame, key: list[str], processor: Callable, output_schema: str,
-                     state_schema: str, event_time_timers: bool = False) -> DataFrame:
-    """Run ``processor(key, batches, state)`` per key with checkpointed state.
 
-    With ``event_time_timers`` the processor may call
-    ``state.setTimeoutTimestamp(ms)``; it is called again with
-    ``state.hasTimedOut`` once the stream's watermark passes that time.
-    """
-    timeout = GroupStateTimeout.EventTimeTimeout if event_time_timers else GroupStateTimeout.NoTimeout
-    return stream.groupBy(*key).applyInPandasWithState(
-        processor, output_schema, state_schema, "append", timeout)
+def transform_by_key(stream: DataFrame, key: list[str], processor: Callable, output_schema: str,
+                     state_schema: str, now: Column | None = None) -> DataFrame:
+    """Run ``processor(key, batches, state)`` per key, with any number of rows out.
 
+    The processor may call ``state.setTimeoutTimestamp(ms)`` with a time after
+    ``state.getCurrentWatermarkMs()``.  It is called again, without rows and with
+    ``state.hasTimedOut``, once the clock has passed that time.
 
-def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return pd.DataFrame()
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    return rows if len(rows) == 1 else rows.sort_values(order, kind="stable")
+    ``now`` is the clock, by default the time of each micro-batch.  A replay
+    gives a constant, which must not go back from one run to the next.  The
+    clock moves when rows land.
+    """
+    clock = F.current_timestamp() if now is None else now
+    timed = stream.withColumn("clock", clock).withWatermark("clock", "1 millisecond")
+    return timed.groupBy(*key).applyInPandasWithState(
+        processor, output_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-# -- point-in-time enrichment ----------------------------------------------
+# -- reviews that count for a time -------------------------------------------
 
-AS_OF_OUTPUT = "seq long, user_key string, purchase string, profile string, matched boolean"
-AS_OF_STATE = "profile string"
+ADMISSIONS = "review_id long, kind string, course_id long, rating string, created_micros long"
+ADMITTED = "course_id long, rating string, created_micros long, retracted boolean"
 
 
-def as_of_processor() -> Callable:
-    """Per user: profile changes update the state (a null deletes it); each
-    purchase is emitted once with the profile current at its arrival.
+def admit_then_retract(days: int) -> Callable:
+    """Per review id: an 'admit' row for the first copy, and once it is over
+    ``days`` old a 'retract' row with the rating negated.
 
-    Rows carry ``seq``, ``is_change`` and ``value``; copies of a purchase are
-    dropped before.  A purchase that arrives late gets the profile known then.
+    Of copies in one batch the first in log order counts.  Ids stay in the
+    state after the retraction, so that a copy which lands late isn't admitted again.
     """
+    order = ["ingest_ts", "log_partition", "log_offset"]
+
+    def row(key, kind, rating, review) -> pd.DataFrame:
+        return pd.DataFrame([(key[0], kind, review[0], rating, review[2])],
+                            columns=["review_id", "kind", "course_id", "rating", "created_micros"])
 
     def process(key, batches, state):
-        rows = _rows(batches, ["seq", "is_change"])
-        if rows.empty:
-            return
-        profile = state.get[0] if state.exists else None
-        out = []
-        for r in rows.itertuples(index=False):
-            if r.is_change:
-                profile = None if pd.isna(r.value) else r.value
+        review = state.getOption
+        if review is None:
+            firsts = pd.concat([rows.sort_values(order).head(1) for rows in batches])
+            first = firsts.sort_values(order).iloc[0]
+            review = int(first.course_id), first.rating, int(first.created_micros), False
+            yield row(key, "admit", review[1], review)
+        *fields, retracted = review
+        if not retracted:
+            due = (review[2] + days * MICROS_PER_DAY) // 1000
+            if due > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(due)  # each call clears the timer
             else:
-                out.append((int(r.seq), key[0], r.value, profile, profile is not None))
-        state.update((profile,))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "user_key", "purchase", "profile", "matched"])
+                yield row(key, "retract", f"-{review[1]}", review)
+                retracted = True
+        state.update((*fields, retracted))
 
     return process

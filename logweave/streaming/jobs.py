@@ -18,27 +18,23 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ratings import (BUCKET_COLUMNS, STAT_COLUMNS, bucket_flag, rating_value,
-                                 unsigned_text)
-from ..functions.times import at_least_epoch, day_number, day_start, instant, is_usable_time
+from ..functions.ratings import STAT_COLUMNS
+from ..functions.times import at_least_epoch, day_number, instant
 from ..operators import choices as C
 from ..operators import posts as P
 from ..operators import reviews as R
 from ..operators import transactions as T
 from ..operators import words as W
 from ..operators.batch_table import BatchTable
-from ..operators.sinks import read_keyed_table, table_exists, upsert_by_key
-from ..operators.stateful import AS_OF_OUTPUT, AS_OF_STATE, as_of_processor, transform_by_key
+from ..operators.sinks import read_keyed_table
+from ..operators.stateful import ADMISSIONS, ADMITTED, admit_then_retract, transform_by_key
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
-from ..sources.tables import POSITION, stream_table
+from ..sources.tables import LOG_ORDER, POSITION, read_table, stream_table
 from .runner import drop_redelivered, maintain_aggregate, run_available
-from .tables import split_reviews
+from .tables import AS_OF, keep_daily_sums, replace_rows, result_table, split_reviews
 
 RECENT_DAYS = 90
-WINDOW_DAYS = 91
-# Reference instant standing in for the wall clock.
-AS_OF = datetime(2024, 4, 15, 12, 0, tzinfo=timezone.utc)
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -152,52 +148,23 @@ def transform_reviews_by_key(spark: SparkSession, folder: str, work: str | None
     return events.select("review_id", "kind", "course_id", "rating", "created")
 
 
-def _merge_stat_deltas(target: str, sign_col=None, keys: list[str] | None = None, prepare=None):
-    """foreachBatch step: add a batch's signed review rows to the stored
-    per-key sums, once per batch id.  ``sign_col`` gives +1 or -1 per row
-    (a retraction subtracts); titles follow the latest row with sign +1.
-    ``keys`` default to the course; ``prepare`` may add key columns first."""
-    keys = keys or ["course_id"]
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if prepare is not None:
-            batch = prepare(batch)
-        sign = sign_col if sign_col is not None else F.lit(1)
-        order = F.when(sign > 0, F.struct("ingest_ts", "log_partition", "log_offset"))
-        delta = batch.groupBy(*keys).agg(
-            F.sum(sign).cast("long").alias("count_reviews"),
-            F.sum(sign * rating_value(unsigned_text(F.col("rating")))).alias("sum_rating"),
-            F.max("created").alias("last_review_time"),
-            F.max(order).alias("title_order"),
-            F.max_by("course_title", order).alias("course_title"),
-            *[F.sum(sign * bucket_flag(unsigned_text(F.col("rating")), c)).cast("long").alias(c)
-              for c in BUCKET_COLUMNS])
-        if table_exists(spark, target):
-            old = read_keyed_table(spark, target).join(delta.select(*keys), keys, "left_semi")
-            both = delta.alias("d").join(old.alias("o"), keys, "left")
-            newer_title = F.col("o.title_order").isNull() | (
-                F.col("d.title_order").isNotNull() & (F.col("d.title_order") > F.col("o.title_order")))
-            merged = both.select(
-                *keys,
-                *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
-                  for c in ["count_reviews", "sum_rating", *BUCKET_COLUMNS]],
-                F.greatest("o.last_review_time", "d.last_review_time").alias("last_review_time"),
-                F.when(newer_title, F.col("d.title_order")).otherwise(F.col("o.title_order")).alias("title_order"),
-                F.when(newer_title, F.col("d.course_title")).otherwise(F.col("o.course_title")).alias("course_title"))
-        else:
-            merged = delta
-        upsert_by_key(spark, merged, target, keys, epoch=epoch)
-
-    return apply
-
-
-def _stats_table(spark: SparkSession, target: str) -> DataFrame:
-    table = read_keyed_table(spark, target)
-    count = F.col("count_reviews")
-    return table.withColumn("average_rating", F.when(count != 0, F.col("sum_rating") / count)) \
-                .withColumn("last_review_time", at_least_epoch(F.col("last_review_time"))) \
-                .select(*STAT_COLUMNS)
+def review_admissions_by_timer(spark: SparkSession, folder: str, work: str | None = None,
+                               files_per_trigger: int | None = None) -> DataFrame:
+    """The same kinds of rows, written once and for good by a function with a timer for each review.
+
+    The first copy to land is admitted.  A run's clock stands at the newest log
+    time that has landed; reviews that are older by then are taken back.
+    """
+    work = _work(spark, work, "admissions-by-timer")
+    newest = _newest_arrival(read_table(spark, folder, "review_feed"))
+    reviews = _review_stream(spark, folder, files_per_trigger).where(
+        R.is_recent_on_arrival(F.col("created"), F.col("ingest_ts"), RECENT_DAYS)).select(
+        "review_id", *LOG_ORDER, "course_id", "rating", F.unix_micros("created").alias("created_micros"))
+    events = transform_by_key(reviews, ["review_id"], admit_then_retract(RECENT_DAYS), ADMISSIONS, ADMITTED, now=instant(newest))
+    run_available(lambda: events.writeStream.format("parquet").option("path", f"{work}/events"),
+                  f"{work}/checkpoint", "review_admissions_by_timer")
+    return spark.read.schema(ADMISSIONS).parquet(f"{work}/events").select(
+        "review_id", "kind", "course_id", "rating", F.timestamp_micros("created_micros").alias("created"))
 
 
 def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | None = None,
@@ -213,72 +180,6 @@ def course_stats_trailing_stream(spark: SparkSession, folder: str, work: str | N
     return R.trailing_rating_stats(admitted, as_of or _newest_arrival(admitted))
 
 
-def _timed_batches(carry_table: str, as_of: datetime, then):
-    """foreachBatch step: give a batch's records their event time, seeded by
-    each log partition's last usable time from earlier batches, run ``then``
-    on the timed rows, and only then store the new per-partition times.
-
-    A replayed batch reads the same seed (the new times are written after
-    the batch's results), and both writes skip an already-applied batch id.
-    """
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        carry = read_keyed_table(spark, carry_table) if table_exists(spark, carry_table) else None
-        timed = R.assign_event_time(batch, as_of, carry_in=carry)
-        then(timed, epoch)
-        latest = R.last_usable_times(batch)
-        if carry is not None:
-            latest = latest.unionByName(carry).groupBy("log_partition").agg(
-                F.max_by("last_usable", "log_offset").alias("last_usable"),
-                F.max("log_offset").alias("log_offset"))
-        upsert_by_key(spark, latest, carry_table, ["log_partition"], epoch=epoch)
-
-    return apply
-
-
-def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | None = None,
-                                files_per_trigger: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
-    """91-day hopping-window course statistics advancing daily, updated as
-    reviews arrive.
-
-    Event time is ``created``, carried forward per log partition when
-    unusable, across batches through a small table of each partition's last
-    usable time.  Each batch's valid records are expanded into the windows
-    holding them and added to a table keyed by (course, window start); no
-    window state is held in memory, so late records of any age still land
-    in their windows.
-    """
-    work = _work(spark, work, "hopping-stream")
-    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION)
-    flat = R.with_route(feed).select(
-        "review_id", "log_partition", "log_offset", "ingest_ts",
-        F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"),
-        "rating", "created", "route")
-
-    def windows_of(batch: DataFrame) -> DataFrame:
-        day = day_number(F.col("event_time"))
-        starts = batch.withColumn("__day", F.explode(F.sequence(day - (WINDOW_DAYS - 1), day)))
-        return starts.withColumn("window_start", day_start(F.col("__day"))).drop("__day")
-
-    merge = _merge_stat_deltas(f"{work}/table", keys=["course_id", "window_start"], prepare=windows_of)
-
-    def add_windows(timed: DataFrame, epoch: int) -> None:
-        merge(timed.where(F.col("route") == "valid"), epoch)
-
-    step = _timed_batches(f"{work}/event_time", as_of, add_windows)
-    run_available(lambda: flat.writeStream.outputMode("append").foreachBatch(step),
-                  f"{work}/checkpoint", "course_stats_hopping_stream")
-    table = read_keyed_table(spark, f"{work}/table")
-    count = F.col("count_reviews")
-    return table.select(
-        "course_id", "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_DAYS} DAYS")).alias("window_end"),
-        "course_title", F.when(count != 0, F.col("sum_rating") / count).alias("average_rating"),
-        "count_reviews", *BUCKET_COLUMNS,
-        at_least_epoch(F.col("last_review_time")).alias("last_review_time"), "sum_rating")
-
-
 # -- posts -------------------------------------------------------------------
 
 def posts_high_followers_stream(spark: SparkSession, folder: str, work: str | None = None,
@@ -327,22 +228,6 @@ def colour_counts_stream(spark: SparkSession, folder: str, work: str | None = No
     return each.groupBy(F.col("value").alias("colour")).agg(F.count_if(F.col("value") == F.col("colour")).alias("users"))
 
 
-def enrich_purchases_as_of_stream(spark: SparkSession, folder: str, work: str | None = None,
-                                  files_per_trigger: int | None = None) -> DataFrame:
-    """Purchases enriched with the profile current at their arrival, from
-    both streams keyed by user; each purchase is written once."""
-    work = _work(spark, work, "as-of-stream")
-    purchases = stream_table(spark, folder, "purchases", files_per_trigger).select(
-        "user_key", "seq", F.lit(False).alias("is_change"), "value").dropDuplicates(["user_key", "seq"])
-    changes = stream_table(spark, folder, "profile_changes", files_per_trigger).select(
-        "user_key", "seq", F.lit(True).alias("is_change"), "value")
-    enriched = transform_by_key(purchases.unionByName(changes), ["user_key"], as_of_processor(),
-                                AS_OF_OUTPUT, AS_OF_STATE)
-    run_available(lambda: enriched.writeStream.format("parquet").option("path", f"{work}/enriched"),
-                  f"{work}/checkpoint", "enrich_purchases_as_of_stream")
-    return spark.read.parquet(f"{work}/enriched").select("seq", "user_key", "purchase", "profile", "matched")
-
-
 # -- text files --------------------------------------------------------------
 
 def ingest_text_folder(spark: SparkSession, source: str, work: str,
@@ -359,47 +244,22 @@ def ingest_text_folder(spark: SparkSession, source: str, work: str,
 
 def review_pipeline_stream(spark: SparkSession, folder: str, work: str | None = None,
                            files_per_trigger: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
-    """The review pipeline as three checkpointed streaming queries over the feed:
+    """The review pipeline as two checkpointed streaming queries over the feed:
 
-    1. every record, all fields, into valid and fraud folders (file sink);
-    2. all-time statistics over valid records, upserted per course each batch;
-    3. statistics over valid records whose event time (``created``, carried
-       forward per log partition when unusable) falls in the current 91-day
-       window, added per batch into a keyed table.
+    1. every record into the valid and fraud outputs, with counts per batch;
+    2. the valid records' sums per course and day.
 
-    Each query resumes from its own checkpoint; every sink is exactly-once.
-    Returns both statistics tables with a ``scope`` column.
+    Statistics of all time and of the current 91-day window follow from the
+    sums and are upserted into a table each.  Returns both with a ``scope`` column.
     """
     work = _work(spark, work, "review-pipeline")
-    feed = drop_redelivered(stream_table(spark, folder, "review_feed", files_per_trigger), POSITION)
-    routed = R.with_route(feed)
-    run_available(lambda: routed.writeStream.format("parquet").partitionBy("route")
-                  .option("path", f"{work}/records"), f"{work}/checkpoints/records", "review_records")
-
-    flat = routed.select(
-        "review_id", "log_partition", "log_offset", "ingest_ts",
-        F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"),
-        "rating", "created", "route")
-    all_time = R.rating_stats(flat.where(F.col("route") == "valid"))
-    maintain_aggregate(all_time, ["course_id"], f"{work}/all_time", f"{work}/checkpoints/all_time",
-                       "review_all_time")
-
-    end = R.window_end_after(as_of)
-    start = end - timedelta(days=WINDOW_DAYS)
-    merge_recent = _merge_stat_deltas(f"{work}/recent")
-
-    def add_recent(timed: DataFrame, epoch: int) -> None:
-        inside = timed.where((F.col("route") == "valid") & (F.col("event_time") >= instant(start))
-                             & (F.col("event_time") < instant(end)))
-        merge_recent(inside, epoch)
-
-    step = _timed_batches(f"{work}/event_time", as_of, add_recent)
-    run_available(lambda: flat.writeStream.outputMode("append").foreachBatch(step),
-                  f"{work}/checkpoints/recent", "review_recent")
-
-    scoped = [_stats_table(spark, f"{work}/{scope}").withColumn("scope", F.lit(scope))
-              for scope in ("all_time", "recent") if table_exists(spark, f"{work}/{scope}")]
-    out = scoped[0]
-    for more in scoped[1:]:
-        out = out.unionByName(more)
-    return out.select("scope", *STAT_COLUMNS)
+    split_reviews(spark, folder, f"{work}/split", files_per_trigger)
+    daily = keep_daily_sums(spark, folder, f"{work}/sums", files_per_trigger, "review_pipeline", as_of)
+    end = day_number(instant(R.window_end_after(as_of)))
+    scoped = []
+    for scope, days in (("all_time", daily), ("recent", daily.where((F.col("day") >= end - R.WINDOW_DAYS) & (F.col("day") < end)))):
+        stats = R.stats_of_days(days)
+        table = result_table(spark, f"{work}/{scope}", ["course_id"], stats)
+        replace_rows(table, stats)
+        scoped.append(table.read().select(F.lit(scope).alias("scope"), *STAT_COLUMNS))
+    return scoped[0].unionByName(scoped[1])

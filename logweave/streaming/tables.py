@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_route
 from ..functions.ratings import BUCKET_COLUMNS, STAR_BUCKETS, STAT_COLUMNS
-from ..functions.times import at_least_epoch, instant, utc_date
+from ..functions.times import at_least_epoch, instant, is_usable_time, utc_date
+from ..operators import changelog as CL
 from ..operators import pages as PG
 from ..operators import posts as P
+from ..operators import reviews as R
 from ..operators import transactions as T
 from ..operators.batch_table import BatchTable
 from ..operators.deliveries import add_positions, undelivered
@@ -34,6 +36,10 @@ from ..sources.tables import LOG_ORDER, POSITION, stream_table
 from .runner import run_available
 
 
+#: Stands in for the wall clock.
+AS_OF = datetime(2024, 4, 15, 12, 0, tzinfo=timezone.utc)
+
+
 def take_in(stream: DataFrame, step: Callable[[DataFrame, int], None], work: str, name: str) -> None:
     """Run ``step(batch, batch_id)`` on all that has landed since the last run."""
     run_available(lambda: stream.writeStream.foreachBatch(step), f"{work}/checkpoint", name)
@@ -113,6 +119,50 @@ def review_split_counts(spark: SparkSession, folder: str, work: str | None = Non
     return BatchTable(spark, f"{work}/counts").read(SPLIT_COUNTS)
 
 
+def keep_daily_sums(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None, name: str,
+                    as_of: datetime) -> DataFrame:
+    """Sums of the valid reviews per course and day of their event time, kept current under ``work``.
+
+    A review without a usable time has that of the last record before it in its
+    log partition that has one, else ``as_of``.  That record may land later, so
+    these reviews are stored as they are, in ``untimed``, and dated when read.
+    ``times`` has the records that can come right before one of them: the last
+    of each run of offsets with usable times.  All others are only in ``daily``.
+    """
+    daily, untimed, times, delivered = (BatchTable(spark, f"{work}/{part}") for part in ("daily", "untimed", "times", "delivered"))
+    feed = stream_table(spark, folder, "review_feed", files_per_trigger).select(
+        "review_id", *LOG_ORDER, F.col("course.id").alias("course_id"), F.col("course.title").alias("course_title"), "rating", "created")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = delivered.before(batch_id)
+        new = with_route(undelivered(batch, known)).withColumn("timed", is_usable_time(F.col("created"))).persist()
+        try:
+            valid, timed = new.where("route = 'valid'").drop("route"), new.where("timed").select(*POSITION, "created")
+            daily.write(R.daily_rating_sums(valid.where("timed").withColumn("event_time", F.col("created"))), batch_id)
+            untimed.write(valid.where("NOT timed").drop("timed"), batch_id)
+            following = timed.select("log_partition", (F.col("log_offset") - 1).alias("log_offset"))
+            times.write(timed.join(following, POSITION, "left_anti"), batch_id)
+            delivered.write(add_positions(known, new.select(*POSITION)), batch_id)
+        finally:
+            new.unpersist()
+
+    take_in(feed, add, work, name)
+    undated, before = untimed.read(feed.schema), times.read(feed.select(*POSITION, "created").schema)
+    dated = R.assign_event_time(undated.unionByName(before, allowMissingColumns=True), as_of).where("review_id IS NOT NULL")
+    sums = R.daily_rating_sums(dated)
+    return R.add_daily_sums(daily.read(sums.schema).unionByName(sums), ["course_id", "day"])
+
+
+def course_stats_hopping_stream(spark: SparkSession, folder: str, work: str | None = None,
+                                files_per_trigger: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
+    """Course statistics for every 91-day window, a window starting each day, kept current as reviews arrive.
+
+    Only sums per course and day are stored; the windows are built from them when read.
+    """
+    work = work or run_folder(spark, "hopping-stream")
+    return R.hopping_stats_of_days(keep_daily_sums(spark, folder, work, files_per_trigger, "course_stats_hopping_stream", as_of))
+
+
 # -- posts -------------------------------------------------------------------
 
 def _feed_entries(feed: DataFrame) -> DataFrame:
@@ -287,6 +337,16 @@ def profile_ranges(changes: DataFrame) -> DataFrame:
         F.col("ingest_ts").alias("valid_from"), F.col("next.ingest_ts").alias("valid_to"), F.col("value").alias("profile"))
 
 
+def _keep_changes(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None, name: str) -> DataFrame:
+    """All profile changes that have landed, in a table under ``work``."""
+    log = stream_table(spark, folder, "profile_changes", files_per_trigger).select("user_key", "seq", "ingest_ts", "value")
+    changes = LatestTable(spark, f"{work}/changes", ["user_key", "seq"], ["ingest_ts"])
+    changes.create(log.schema)
+    take_in(log, lambda batch, _: changes.merge(batch), work, name)
+    changes.clear()
+    return changes.read()
+
+
 def profile_history_table(spark: SparkSession, folder: str, work: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Every profile a user had, with the changes (and their times) that began and ended it.
@@ -295,12 +355,29 @@ def profile_history_table(spark: SparkSession, folder: str, work: str | None = N
     in, and has the rest of it.  ``history`` takes the rows that differ.
     """
     work = work or run_folder(spark, "profile-history")
-    log = stream_table(spark, folder, "profile_changes", files_per_trigger).select("user_key", "seq", "ingest_ts", "value")
-    changes = LatestTable(spark, f"{work}/changes", ["user_key", "seq"], ["ingest_ts"])
-    changes.create(log.schema)
-    take_in(log, lambda batch, _: changes.merge(batch), work, "profile_history_table")
-    changes.clear()
-    ranges = profile_ranges(changes.read())
+    ranges = profile_ranges(_keep_changes(spark, folder, work, files_per_trigger, "profile_history_table"))
     table = result_table(spark, f"{work}/history", ["user_key", "valid_from_seq"], ranges)
     replace_rows(table, ranges)
     return table.read().select(*ranges.columns)
+
+
+def enrich_purchases_as_of_stream(spark: SparkSession, folder: str, work: str | None = None,
+                                  files_per_trigger: int | None = None) -> DataFrame:
+    """Purchases with the profile current at each purchase, by the common order ``seq`` of both streams.
+
+    Purchases and profile changes may land in any order: a purchase that comes
+    late gets the profile of its time, and a change that comes late corrects the
+    purchases after it.  ``enriched`` takes the rows that differ.
+    """
+    work = work or run_folder(spark, "as-of-stream")
+    changes = _keep_changes(spark, folder, f"{work}/profiles", files_per_trigger, "purchase_profiles")
+    log = stream_table(spark, folder, "purchases", files_per_trigger).select("seq", "user_key", F.col("value").alias("purchase"))
+    purchases = LatestTable(spark, f"{work}/purchases", ["seq"], ["user_key"])
+    purchases.create(log.schema)
+    take_in(log, lambda batch, _: purchases.merge(batch), work, "enrich_purchases_as_of_stream")
+    purchases.clear()
+    enriched = CL.enrich_as_of(purchases.read(), changes, "user_key", "seq", "value").select(
+        "seq", "user_key", "purchase", "profile", F.col("profile").isNotNull().alias("matched"))
+    table = result_table(spark, f"{work}/enriched", ["seq"], enriched)
+    replace_rows(table, enriched)
+    return table.read().select(*enriched.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logweave.plans import choices, profiles, reviews, transactions, words
 from logweave.sources.tables import read_table
 from logweave.streaming import jobs as streams
+from logweave.streaming import tables as kept
 
 FILES = 4
 
@@ -51,11 +52,11 @@ CASES = {
     "dedup": (streams.dedup_recent_reviews_stream, reviews.dedup_recent_reviews, {"review_feed": LOG_ORDER}),
     "profiles": (streams.latest_profiles_stream, profiles.latest_profiles, {"profile_changes": ["seq"]}),
     "colours": (streams.colour_counts_stream, choices.colour_counts_latest, {"choice_lines": LOG_ORDER}),
-    "hopping": (streams.course_stats_hopping_stream, reviews.course_stats_hopping_windows,
+    "hopping": (kept.course_stats_hopping_stream, reviews.course_stats_hopping_windows,
                 {"review_feed": LOG_ORDER}),
     "review_pipeline": (streams.review_pipeline_stream, reviews.review_analytics_run,
                         {"review_feed": LOG_ORDER}),
-    "as_of": (streams.enrich_purchases_as_of_stream, profiles.enrich_purchases_as_of,
+    "as_of": (kept.enrich_purchases_as_of_stream, profiles.enrich_purchases_as_of,
               {"profile_changes": ["seq"], "purchases": ["seq"]}),
 }
 
@@ -75,7 +76,8 @@ def test_stream_survives_restart_and_equals_batch(spark, small, scratch, case):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.select(*streamed.columns).collect()))
 
 
-@pytest.mark.parametrize("case", ["balances", "colours", "course_stats", "dedup", "profiles", "review_split"])
+@pytest.mark.parametrize("case", ["as_of", "balances", "colours", "course_stats", "dedup", "hopping", "profiles", "review_pipeline",
+                                  "review_split"])
 def test_files_may_land_newest_first(spark, small, scratch, case):
     stream_job, batch_job, tables = CASES[case]
     source, work = f"{scratch}/source", f"{scratch}/work"
@@ -115,5 +117,22 @@ def test_late_purchases_are_kept(spark, small, scratch):
     for part in reversed(range(FILES)):
         for table, order in tables.items():
             _land(spark, small, source, table, order, bounds, part, part + 1)
-        enriched = streams.enrich_purchases_as_of_stream(spark, source, work=work)
+        enriched = kept.enrich_purchases_as_of_stream(spark, source, work=work)
     assert enriched.count() == read_table(spark, small, "purchases").select("seq").distinct().count()
+
+
+def test_timers_fire_after_a_restart_and_late_reviews_count(spark, small, scratch):
+    source, work, bounds = f"{scratch}/source", f"{scratch}/work", _bounds(spark, small, {"review_feed": LOG_ORDER})
+    seen = []
+    for part in (0, 2, 1, 3):  # the third to land is late
+        _land(spark, small, source, "review_feed", LOG_ORDER, bounds, part, part + 1)
+        events = streams.review_admissions_by_timer(spark, source, work=work, files_per_trigger=1)
+        seen.append(set(map(tuple, events.collect())))
+        assert events.count() == len(seen[-1])
+    first_ids = {row[0] for row in seen[0]}
+    taken_back = {row[0] for row in seen[1] - seen[0] if row[1] == "retract"}
+    assert taken_back & first_ids  # by a timer set before the restart
+    newest = reviews.dedup_recent_reviews(spark, small).agg(F.max("ingest_ts")).first()[0].astimezone(timezone.utc)
+    expected = reviews.expire_and_retract_reviews(spark, small, as_of=newest)
+    ids = {(row.review_id, row.kind) for row in expected.collect()}
+    assert {row[:2] for row in seen[-1]} == ids

@@ -136,33 +136,16 @@ def running_rating_stats(df: DataFrame, slice_micros: int = HOUR_MICROS) -> Data
 
 
 def assign_event_time(df: DataFrame, as_of: datetime, time_col: str = "created",
-                      slice_rows: int = OFFSET_SLICE, carry_in: DataFrame | None = None) -> DataFrame:
+                      slice_rows: int = OFFSET_SLICE) -> DataFrame:
     """Add ``event_time``: ``time_col`` when usable, else the last usable time
     of an earlier record of the same log partition (by offset), else ``as_of``.
-
-    ``carry_in`` (``log_partition``, ``last_usable``) gives each partition's
-    last usable time before these rows, for input that continues earlier
-    input (a micro-batch after the ones before it).
     """
     usable = F.when(is_usable_time(F.col(time_col)), F.col(time_col))
     bucket = F.floor(F.col("log_offset") / F.lit(slice_rows)).cast("long")
     carried = running_aggregates(df, ["log_partition"], [F.col("log_offset")], bucket,
                                  [Agg("__last_usable", "last", usable)])
-    fallback = [F.col("__last_usable")]
-    if carry_in is not None:
-        carried = carried.join(carry_in.select("log_partition", F.col("last_usable").alias("__carry_in")),
-                               on="log_partition", how="left")
-        fallback.append(F.col("__carry_in"))
-    return (carried.withColumn("event_time", F.coalesce(*fallback, instant(as_of)))
-                   .drop("__last_usable", "__carry_in"))
-
-
-def last_usable_times(df: DataFrame, time_col: str = "created") -> DataFrame:
-    """Per log partition, the usable time of its highest-offset record with one."""
-    usable = df.where(is_usable_time(F.col(time_col)))
-    return usable.groupBy("log_partition").agg(
-        F.max_by(F.col(time_col), F.col("log_offset")).alias("last_usable"),
-        F.max("log_offset").alias("log_offset"))
+    return (carried.withColumn("event_time", F.coalesce("__last_usable", instant(as_of)))
+                   .drop("__last_usable"))
 
 
 def drop_expired(df: DataFrame, as_of: datetime, max_age_days: int = WINDOW_DAYS,

@@ -129,13 +129,3 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
                                               F.col(f"__carry_{a.name}")))
     drop = [_BUCKET] + [f"__{p}_{a.name}" for a in aggs for p in ("in", "run", "carry")]
     return out.drop(*drop)
-
-
-def global_sequence(df: DataFrame, order: Sequence[Column], bucket: Column,
-                    name: str = "seq") -> DataFrame:
-    """Number rows 1..n in ``order`` over the whole frame, without one global task.
-
-    Rows are counted per bucket; a window over the small per-bucket counts
-    gives each bucket its starting number.
-    """
-    return running_aggregates(df, [], order, bucket, [Agg(name, "sum", F.lit(1).cast("long"))])

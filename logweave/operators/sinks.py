@@ -149,10 +149,3 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, keys: Sequ
         return version
     finally:
         staged.unpersist()
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row that is last in ``order``."""
-    fields = [c for c in df.columns if c not in keys]
-    last = df.groupBy(*keys).agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("__last"))
-    return last.select(*keys, *[F.col(f"__last.{c}").alias(c) for c in fields])

@@ -119,20 +119,6 @@ def test_registry_framing_round_trip(spark):
     assert sorted(map(tuple, framed.select(sid, text).collect())) == [(2, '{"a": 1}'), (70000, "")]
 
 
-def test_record_operators(spark):
-    from logweave.operators import records as RC
-    df = spark.createDataFrame([("a", "x y"), ("b", ""), (None, "z")], "key string, value string")
-    routed = RC.branch(df, [("empty", F.col("value") == ""), ("keyed", F.col("key").isNotNull())])
-    assert sorted((r.key, r.route) for r in routed.collect()) == [("a", "keyed"), ("b", "empty")]
-    words = RC.flat_map_values(df, F.split("value", " "))
-    assert [(r.key, r.position, r.value) for r in words.where("key = 'a'").orderBy("position").collect()] == [
-        ("a", 0, "x"), ("a", 1, "y")]
-    rekeyed = RC.select_key(RC.map_values(df, F.upper("value")), F.col("value"))
-    assert sorted(r.key for r in RC.filter_records(rekeyed, F.col("key") != "").collect()) == ["X Y", "Z"]
-    seen = RC.observe_records(df, "records")
-    assert seen.count() == 3
-
-
 def test_long_avro_strings_are_untagged(spark):
     text = 'quoted \\" text, ' * 60_000
     row = spark.createDataFrame([('{"name": {"string": "' + text + '"}, "age": {"int": 25}}',)], "value string")

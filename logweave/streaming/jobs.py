@@ -27,10 +27,10 @@ from ..operators import transactions as T
 from ..operators import words as W
 from ..operators.batch_table import BatchTable
 from ..operators.sinks import read_keyed_table
-from ..operators.stateful import ADMISSIONS, ADMITTED, admit_then_retract, transform_by_key
+from ..operators.stateful import ADMISSIONS, admit_then_retract, first_in_log, transform_by_key
 from ..session import run_folder
 from ..sources.logs import stream_text_lines
-from ..sources.tables import LOG_ORDER, POSITION, read_table, stream_table
+from ..sources.tables import POSITION, read_table, stream_table
 from .runner import drop_redelivered, maintain_aggregate, run_available
 from .tables import AS_OF, keep_daily_sums, replace_rows, result_table, split_reviews
 
@@ -159,8 +159,10 @@ def review_admissions_by_timer(spark: SparkSession, folder: str, work: str | Non
     newest = _newest_arrival(read_table(spark, folder, "review_feed"))
     reviews = _review_stream(spark, folder, files_per_trigger).where(
         R.is_recent_on_arrival(F.col("created"), F.col("ingest_ts"), RECENT_DAYS)).select(
-        "review_id", *LOG_ORDER, "course_id", "rating", F.unix_micros("created").alias("created_micros"))
-    events = transform_by_key(reviews, ["review_id"], admit_then_retract(RECENT_DAYS), ADMISSIONS, ADMITTED, now=instant(newest))
+        "review_id", F.unix_micros("ingest_ts").alias("ingest_micros"), *POSITION, "course_id", "rating",
+        F.unix_micros("created").alias("created_micros"))
+    events = transform_by_key(reviews, ["review_id"], admit_then_retract(RECENT_DAYS), ADMISSIONS,
+                              now=instant(newest), merge=first_in_log)
     run_available(lambda: events.writeStream.format("parquet").option("path", f"{work}/events"),
                   f"{work}/checkpoint", "review_admissions_by_timer")
     return spark.read.schema(ADMISSIONS).parquet(f"{work}/events").select(

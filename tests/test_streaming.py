@@ -7,6 +7,7 @@ from datetime import timezone
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.operators.stateful import transform_by_key
 from logweave.plans import choices, profiles, reviews, transactions, words
 from logweave.sources.tables import read_table
 from logweave.streaming import jobs as streams
@@ -136,3 +137,33 @@ def test_timers_fire_after_a_restart_and_late_reviews_count(spark, small, scratc
     expected = reviews.expire_and_retract_reviews(spark, small, as_of=newest)
     ids = {(row.review_id, row.kind) for row in expected.collect()}
     assert {row[:2] for row in seen[-1]} == ids
+
+
+def test_keyed_functions_run_in_groups_of_keys(spark, scratch):
+    """Spark is called per group, however many keys there are; each key keeps its own state and timer."""
+
+    def total_then_close(key, rows, state):
+        if state.timed_out:
+            yield *key, "closed", state.value
+        else:
+            state.value = (state.value or 0) + sum(row["amount"] for row in rows)
+            state.timer = 5_000 if key[0] is None or key[0] % 2 else None
+            yield *key, "total", state.value
+
+    keys, big = 3_000, 2**60 + 1
+    source = spark.range(keys).selectExpr("id AS k", "id AS amount").union(spark.sql(f"SELECT NULL, {big}L"))
+    seen = []
+    for second in (1, 10):
+        source.write.mode("append").parquet(f"{scratch}/source")
+        stream = spark.readStream.schema("k long, amount long").parquet(f"{scratch}/source")
+        out = transform_by_key(stream, ["k"], total_then_close, "k long, kind string, total long",
+                               now=F.timestamp_seconds(F.lit(second)), groups=16)
+        query = out.writeStream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(
+            availableNow=True).start(f"{scratch}/out")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 16
+        seen.append(set(map(tuple, spark.read.parquet(f"{scratch}/out").collect())))
+    first = {(k, "total", k) for k in range(keys)} | {(None, "total", big)}
+    second = {(k, "total", 2 * k) for k in range(keys)} | {(None, "total", 2 * big)}
+    closed = {(k, "closed", 2 * k) for k in range(1, keys, 2)} | {(None, "closed", 2 * big)}
+    assert seen == [first, first | second | closed]

@@ -109,6 +109,7 @@ def test_any_landing_order_restart_and_repeated_files(spark, small, scratch, nam
         slices.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{source}/{table}.parquet")
         if part in (3, 1):
             result = job(spark, source, work=work, files_per_trigger=1)
+    slices.unpersist()
     expected = job(spark, small)
     assert _rows(result) == _rows(expected) and result.count() > 0
 
@@ -120,6 +121,7 @@ def test_split_counts_add_up_across_restarts_and_redeliveries(spark, small, scra
         feed.where(F.col("log_offset") % 3 == part).coalesce(1).write.mode("append").parquet(f"{source}/review_feed.parquet")
         if part != 0:
             counts = tables.review_split_counts(spark, source, work=work, files_per_trigger=1)
+    feed.unpersist()  # other tests look at how this table is scanned
     rows = counts.collect()
     assert len({r.batch_id for r in rows}) == len(rows) == 3  # the repeated file brought nothing new
     assert all(r.valid_records + r.fraud_records > 0 for r in rows)
